@@ -128,30 +128,37 @@ def _labels(lookup: DataFrame, key: str, key_as: str, label_as: str) -> DataFram
     return lookup.select(F.col(key).alias(key_as), F.col("description").alias(label_as))
 
 
-def summarize_workflows(scoped: DataFrame, statuses: DataFrame, reasons: DataFrame,
-                        params: ExtractParams) -> DataFrame:
-    """The workflow half of the extract, in the 26 extract columns."""
+def group_aggregates(params: ExtractParams) -> list[Column]:
+    """The aggregates of one extract group: P, L and M as structs (``min_by``
+    and ``max_by`` by step id), the sub-step count and the sub-step bounds.
+    They are all decomposable, so they also serve a streaming aggregation."""
     sub = is_sub_step("event_code", params.sub_codes, params.code_match)
     principal = is_principal("event_code", params.sub_codes, params.code_match)
     sid = F.col("step_id")
     p_struct = F.struct(*[F.col(c) for c in P_COLUMNS])
     l_struct = F.struct(F.col("status_id"), *[F.col(c) for c in PERSON_COLUMNS])
-    grouped = (
-        scoped.where(F.col("workflow_id").isNotNull())
-        .groupBy(*GROUP_KEY, "workgroup")
-        .agg(
-            F.min_by(p_struct, F.when(principal, sid)).alias("p"),
-            F.max_by(l_struct, F.when(sub, sid)).alias("l"),
-            F.max_by(F.col("reason_id"), F.when(sub & F.col("reason_id").isNotNull(), sid)).alias("m_reason_id"),
-            F.count_if(F.coalesce(sub, F.lit(False))).alias("sub_count"),
-            *[F.min(F.when(sub, F.col(c))).alias(f"sub_min_{c}") for c in SUB_BOUND_COLUMNS],
-            *[F.max(F.when(sub, F.col(c))).alias(f"sub_max_{c}") for c in SUB_BOUND_COLUMNS],
-        )
-        .where(F.col("p").isNotNull())
-    )
+    return [
+        F.min_by(p_struct, F.when(principal, sid)).alias("p"),
+        F.max_by(l_struct, F.when(sub, sid)).alias("l"),
+        F.max_by(F.col("reason_id"), F.when(sub & F.col("reason_id").isNotNull(), sid)).alias("m_reason_id"),
+        F.count_if(F.coalesce(sub, F.lit(False))).alias("sub_count"),
+        *[F.min(F.when(sub, F.col(c))).alias(f"sub_min_{c}") for c in SUB_BOUND_COLUMNS],
+        *[F.max(F.when(sub, F.col(c))).alias(f"sub_max_{c}") for c in SUB_BOUND_COLUMNS],
+    ]
+
+
+def project_groups(grouped: DataFrame, statuses: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Extract rows from aggregated groups that have a principal step.
+
+    ``grouped`` holds ``workgroup``, ``case_id``, ``workflow_id`` and the
+    columns of :func:`group_aggregates`. Person ids fall back from L to P
+    column by column; the status label falls back from L's label to P's; the
+    justification is M's reason label and never falls back.
+    """
+    kept = grouped.where(F.col("p").isNotNull())
     labelled = (
-        grouped.join(_labels(statuses, "status_id", "_p_status_id", "_p_status"),
-                     F.col("p.status_id") == F.col("_p_status_id"), "left")
+        kept.join(_labels(statuses, "status_id", "_p_status_id", "_p_status"),
+                  F.col("p.status_id") == F.col("_p_status_id"), "left")
         .join(_labels(statuses, "status_id", "_l_status_id", "_l_status"),
               F.col("l.status_id") == F.col("_l_status_id"), "left")
         .join(_labels(reasons, "reason_id", "_m_reason_id", "justification"),
@@ -163,7 +170,7 @@ def summarize_workflows(scoped: DataFrame, statuses: DataFrame, reasons: DataFra
         "due_at": F.col("p.due_at"),
         "clock_start_at": F.col("p.clock_start_at"),
         "event_code": F.col("p.event_code"),
-        "item_id": F.col("workflow_id"),
+        "item_id": F.coalesce(F.col("workflow_id"), F.col("p.step_id")),
         "workflow_id": F.col("workflow_id"),
         "step_id": F.col("p.step_id"),
         "case_id": F.col("case_id"),
@@ -184,6 +191,17 @@ def summarize_workflows(scoped: DataFrame, statuses: DataFrame, reasons: DataFra
     return _typed(labelled.select(*[expr.alias(name) for name, expr in out.items()]))
 
 
+def summarize_workflows(scoped: DataFrame, statuses: DataFrame, reasons: DataFrame,
+                        params: ExtractParams) -> DataFrame:
+    """The workflow half of the extract, in the 26 extract columns."""
+    grouped = (
+        scoped.where(F.col("workflow_id").isNotNull())
+        .groupBy(*GROUP_KEY, "workgroup")
+        .agg(*group_aggregates(params))
+    )
+    return project_groups(grouped, statuses, reasons)
+
+
 def standalone_steps(scoped: DataFrame, statuses: DataFrame, params: ExtractParams) -> DataFrame:
     """The standalone half: each scoped principal step without a workflow, with
     its own values, ``item_id = step_id`` and no sub-step statistics. Needs no
