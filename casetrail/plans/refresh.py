@@ -91,8 +91,11 @@ def refresh(tables: Tables, store: SnapshotStore, params: RefreshParams, label:
     extract_params = params.extract_params()
     run_key = f"{params.run_key()};tables={tables.tables_dir}"
     if window is not None:
+        # A committed window is reusable whatever range it was part of.
         extract_params = extract_params.with_range(*window)
-        run_key += f";window={window[0].isoformat()}/{window[1].isoformat()}"
+        groups = ",".join(str(g) for g in sorted(set(params.workgroups)))
+        run_key = (f"window={window[0].isoformat()}/{window[1].isoformat()};groups={groups};"
+                   f"codes={','.join(params.sub_codes)};match={params.code_match};tables={tables.tables_dir}")
     done = store.find(run_key)
     if done is not None:
         return RunResult(done, dict(done.stats), reused=True)
