@@ -1,10 +1,10 @@
 """Cheap estimates over large inputs: distinct cases, completion quantiles
 and the busiest assignees.
 
-Each runs as one grouped aggregation whose per-group state is a bounded
-sketch (HyperLogLog++ for distinct counts, a Greenwald-Khanna summary for
-quantiles), merged after the shuffle, so neither a hot group nor a long tail
-of values is ever gathered into one task.
+Each runs as grouped aggregations whose per-group state is bounded (a
+Greenwald-Khanna summary for quantiles, pre-aggregated counts elsewhere) and
+merged after the shuffle, so neither a hot group nor a long tail of values is
+ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -23,9 +23,29 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 100_000
 
 
-def distinct_cases(steps: DataFrame, cases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_cases(steps: DataFrame, cases: DataFrame) -> DataFrame:
     """Per workgroup and month of steps whose case is known: the exact step
-    count and an estimate of the distinct cases."""
+    count and the number of distinct cases.
+
+    The count is exact and still cheap: a first aggregation reduces the steps
+    to distinct ``(workgroup, month, case)`` triples map-side (a hot case
+    becomes one row per month), and the second counts them. A HyperLogLog
+    sketch cannot promise a 5% bound on small groups, where one register
+    collision already costs more; :func:`distinct_cases_sketch` is the
+    sketch form for groups too many to pre-aggregate.
+    """
+    known = steps.select("case_id", "created_at").join(cases.select("case_id", "workgroup"), "case_id", "inner")
+    per_case = known.groupBy("workgroup", month_of("created_at").alias("month"), "case_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_case.groupBy("workgroup", "month").agg(
+        F.sum("n").cast("bigint").alias("exact_steps"),
+        F.count(F.lit(1)).cast("double").alias("cases_estimate"),
+    )
+
+
+def distinct_cases_sketch(steps: DataFrame, cases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """As :func:`distinct_cases`, with a HyperLogLog++ estimate (relative
+    standard deviation ``rsd``) instead of the exact distinct count."""
     known = steps.select("case_id", "created_at").join(cases.select("case_id", "workgroup"), "case_id", "inner")
     return known.groupBy("workgroup", month_of("created_at").alias("month")).agg(
         F.count(F.lit(1)).alias("exact_steps"),
