@@ -75,7 +75,7 @@ def _publish_merge(store: SnapshotStore, flagged: DataFrame, run_key: str, label
     fresh_n, hist_n, kept = int(m["fresh_rows"] or 0), int(m["history_rows"] or 0), int(m["rows_kept"])
     audit = {"fresh_rows": fresh_n, "history_rows": hist_n, "rows_read": fresh_n + hist_n, "rows_kept": kept,
              "rows_removed": fresh_n + hist_n - kept, "replaced": int(m["replaced"])}
-    snap = store.commit(path, run_key=run_key, label=label, stats=audit)
+    snap = store.commit(path, run_key=run_key, label=label, stats=audit, rows=kept)
     return RunResult(snap, audit, reused=False)
 
 

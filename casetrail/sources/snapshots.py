@@ -47,12 +47,18 @@ class Snapshot:
 
 
 class SnapshotStore:
-    """A folder of published snapshots of one table."""
+    """A folder of published snapshots of one table.
+
+    The manifest is read once per store object and then kept up to date by
+    its own commits (one writer per store); a reader in another process makes
+    its own store and sees every snapshot published before it looked.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = f"{self.root}/manifest"
+        self._known: list[Snapshot] | None = None
 
     def entries(self) -> DataFrame:
         """The manifest: one row per published snapshot."""
@@ -60,20 +66,27 @@ class SnapshotStore:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path)
 
-    def _pick(self, df: DataFrame) -> Snapshot | None:
-        rows = df.orderBy(F.col("snapshot_id").desc()).limit(1).collect()
-        if not rows:
-            return None
-        r = rows[0]
-        return Snapshot(r.snapshot_id, r.path, r.rows, r.run_key, r.label, dict(r.stats or {}))
+    def snapshots(self) -> list[Snapshot]:
+        """Published snapshots, oldest first (a small driver-side list)."""
+        if self._known is None:
+            rows = self.entries().orderBy("snapshot_id").collect()
+            self._known = [Snapshot(r.snapshot_id, r.path, r.rows, r.run_key, r.label, dict(r.stats or {}))
+                           for r in rows]
+        return list(self._known)
+
+    def refresh(self) -> None:
+        """Forget the cached manifest, to see other writers' publishes."""
+        self._known = None
 
     def latest(self) -> Snapshot | None:
         """The current snapshot, or None before the first publish."""
-        return self._pick(self.entries())
+        known = self.snapshots()
+        return known[-1] if known else None
 
     def find(self, run_key: str) -> Snapshot | None:
         """The newest snapshot published by a run with this key."""
-        return self._pick(self.entries().where(F.col("run_key") == run_key))
+        hits = [s for s in self.snapshots() if s.run_key == run_key]
+        return hits[-1] if hits else None
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of ``snapshot`` (default: the current one)."""
@@ -91,19 +104,22 @@ class SnapshotStore:
         return path
 
     def commit(self, path: str, run_key: str | None = None, label: str | None = None,
-               stats: dict | None = None) -> Snapshot:
+               stats: dict | None = None, rows: int | None = None) -> Snapshot:
         """Publish a staged folder: append its manifest line."""
         latest = self.latest()
         next_id = (latest.snapshot_id if latest else 0) + 1
-        rows = self.spark.read.parquet(path).count()
+        if rows is None:
+            rows = self.spark.read.parquet(path).count()
         stats = {k: int(v) for k, v in (stats or {}).items() if v is not None}
         line = self.spark.createDataFrame(
-            [(next_id, path, rows, run_key, label, stats)],
+            [(next_id, path, int(rows), run_key, label, stats)],
             "snapshot_id bigint, path string, rows bigint, run_key string, label string, "
             "stats map<string,bigint>",
         ).withColumn("published_at", F.current_timestamp())
         line.coalesce(1).write.mode("append").json(self.manifest_path)
-        return Snapshot(next_id, path, rows, run_key, label, stats)
+        snap = Snapshot(next_id, path, int(rows), run_key, label, stats)
+        self._known = self.snapshots() + [snap]
+        return snap
 
     def publish(self, df: DataFrame, run_key: str | None = None, label: str | None = None,
                 stats: dict | None = None) -> Snapshot:
