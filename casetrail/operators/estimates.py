@@ -28,16 +28,16 @@ def distinct_cases(steps: DataFrame, cases: DataFrame) -> DataFrame:
     count and the number of distinct cases.
 
     The count is exact and still cheap: a first aggregation reduces the steps
-    to distinct ``(workgroup, month, case)`` triples map-side (a hot case
-    becomes one row per month), and the second counts them. A HyperLogLog
+    to distinct ``(case, month)`` pairs map-side (a hot case becomes one row
+    per month), only those pairs meet the case table, and a second
+    aggregation counts them per workgroup and month. A HyperLogLog
     sketch cannot promise a 5% bound on small groups, where one register
     collision already costs more; :func:`distinct_cases_sketch` is the
     sketch form for groups too many to pre-aggregate.
     """
-    known = steps.select("case_id", "created_at").join(cases.select("case_id", "workgroup"), "case_id", "inner")
-    per_case = known.groupBy("workgroup", month_of("created_at").alias("month"), "case_id").agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_case.groupBy("workgroup", "month").agg(
+    per_case = steps.groupBy("case_id", month_of("created_at").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    known = per_case.join(cases.select("case_id", "workgroup"), "case_id", "inner")
+    return known.groupBy("workgroup", "month").agg(
         F.sum("n").cast("bigint").alias("exact_steps"),
         F.count(F.lit(1)).cast("double").alias("cases_estimate"),
     )

@@ -205,31 +205,45 @@ def merge_text(files: DataFrame, history_text: DataFrame) -> DataFrame:
     return grouped.select(*[F.col(f"_row.{c}").alias(c) for c in text_cols], "_fresh_rows", "_history_rows")
 
 
-def diff(fresh: DataFrame, old: DataFrame, key: Sequence[str] = HISTORY_KEY,
-         compare: Sequence[str] = EXTRACT_COLUMNS) -> DataFrame:
+def diff(fresh: DataFrame, history: DataFrame, key: Sequence[str] = HISTORY_KEY,
+         compare: Sequence[str] = EXTRACT_COLUMNS, history_order: Sequence[Column] = ()) -> DataFrame:
     """Classify every key of a refresh: 'new', 'history_only', 'unchanged' or
     'changed', with the number of compared columns that differ (NULL equal
-    to NULL). Keeps the month of the row that would be published."""
-    f = fresh.select(*[F.col(c).alias(f"f_{c}") for c in compare], F.lit(True).alias("_in_f"))
-    o = old.select(*[F.col(c).alias(f"o_{c}") for c in compare], F.lit(True).alias("_in_o"))
-    cond = None
-    for k in key:
-        c = F.col(f"f_{k}").eqNullSafe(F.col(f"o_{k}"))
-        cond = c if cond is None else cond & c
-    joined = f.join(o, cond, "full_outer")
-    differing = sum(F.when(~F.col(f"f_{c}").eqNullSafe(F.col(f"o_{c}")), 1).otherwise(0) for c in compare)
-    in_f = F.col("_in_f").isNotNull()
-    in_o = F.col("_in_o").isNotNull()
+    to NULL), and the month of the row that would be published.
+
+    ``history`` may repeat keys; the row lowest in ``history_order`` stands
+    for its key, as keep-first would pick it. Both inputs are stacked and
+    grouped once by key, so the history is shuffled a single time and no
+    null-safe join is needed.
+    """
+    width = max(len(history_order), 1)
+    order = list(history_order) + [F.lit(0)] * (width - len(history_order))
+
+    def side(df, src, ranks):
+        return df.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)],
+                         F.struct(*[F.col(c) for c in compare]).alias("_v"), F.lit(src).alias("_src"),
+                         *[r.cast("bigint").alias(f"_o{i}") for i, r in enumerate(ranks)])
+
+    stacked = side(fresh, 0, [F.lit(0)] * width).unionByName(side(history, 1, order))
+    rank = F.struct(*[F.col(f"_o{i}") for i in range(width)])
+    grouped = stacked.groupBy(*[f"_key{i}" for i in range(len(key))]).agg(
+        F.min_by("_v", F.when(F.col("_src") == 0, rank)).alias("f"),
+        F.min_by("_v", F.when(F.col("_src") == 1, rank)).alias("o"),
+        F.count_if(F.col("_src") == 0).alias("_n_f"),
+        F.count_if(F.col("_src") == 1).alias("_n_o"),
+    )
+    in_f = F.col("_n_f") > 0
+    in_o = F.col("_n_o") > 0
+    differing = sum(F.when(~F.col(f"f.{c}").eqNullSafe(F.col(f"o.{c}")), 1).otherwise(0) for c in compare)
     change = (
         F.when(in_f & ~in_o, F.lit("new"))
         .when(~in_f & in_o, F.lit("history_only"))
         .when(differing == 0, F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    return joined.select(
-        *[F.coalesce(F.col(f"f_{k}"), F.col(f"o_{k}")).alias(k) if k != "workflow_id"
-          else F.when(in_f, F.col(f"f_{k}")).otherwise(F.col(f"o_{k}")).alias(k) for k in key],
+    return grouped.select(
+        *[F.col(f"_key{i}").alias(k) for i, k in enumerate(key)],
         change.alias("change"),
         F.when(in_f & in_o, differing).otherwise(0).cast("int").alias("changed_columns"),
-        month_of(F.when(in_f, F.col("f_created_at")).otherwise(F.col("o_created_at"))).alias("month"),
+        month_of(F.when(in_f, F.col("f.created_at")).otherwise(F.col("o.created_at"))).alias("month"),
     )

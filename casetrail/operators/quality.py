@@ -58,13 +58,15 @@ def quarantine(flags: DataFrame) -> DataFrame:
 def unknown_lookups(steps: DataFrame, cases: DataFrame, statuses: DataFrame, reasons: DataFrame) -> DataFrame:
     """Ids that steps use but the case, status or reason tables lack."""
     def missing(kind: str, col: str, lookup: DataFrame) -> DataFrame:
-        refs = steps.where(F.col(col).isNotNull()).select(F.col(col).alias("id"), "created_at")
-        absent = refs.join(lookup.select(F.col(col).alias("id")), "id", "left_anti")
-        return absent.groupBy("id").agg(
+        # Reduce the steps to one row per referenced id first (map-side), so
+        # the anti-join sees ids, not steps, and a hot id costs nothing.
+        per_id = steps.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("id")).agg(
             F.count(F.lit(1)).alias("steps"),
             F.min("created_at").alias("first_created_at"),
             F.max("created_at").alias("last_created_at"),
-        ).select(F.lit(kind).alias("kind"), "id", "steps", "first_created_at", "last_created_at")
+        )
+        absent = per_id.join(lookup.select(F.col(col).alias("id")), "id", "left_anti")
+        return absent.select(F.lit(kind).alias("kind"), "id", "steps", "first_created_at", "last_created_at")
 
     return missing("case", "case_id", cases).unionByName(missing("status", "status_id", statuses)).unionByName(
         missing("reason", "reason_id", reasons))

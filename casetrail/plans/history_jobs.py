@@ -96,13 +96,13 @@ def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_diff(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:
     """Each key of the scheduled refresh: new, changed, unchanged or history only."""
     t = Tables(spark, tables_dir)
-    return hist.diff(_fresh(t, params), _migrated(t)).drop("month")
+    return hist.diff(_fresh(t, params), jobs.legacy_history(t), history_order=[F.col("line_no")]).drop("month")
 
 
 def refresh_reconciliation(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:
     """The scheduled refresh reconciled month by month."""
     t = Tables(spark, tables_dir)
-    d = hist.diff(_fresh(t, params), _migrated(t))
+    d = hist.diff(_fresh(t, params), jobs.legacy_history(t), history_order=[F.col("line_no")])
     counts = d.groupBy("month").agg(
         *[F.count_if(F.col("change") == k).alias(k) for k in ("new", "changed", "unchanged", "history_only")]
     )

@@ -129,6 +129,32 @@ def migrate_legacy(tables: Tables, store: SnapshotStore) -> RunResult:
     return _publish_merge(store, flagged, run_key, "migrate")
 
 
+def merge_download(tables: Tables, store: SnapshotStore) -> RunResult:
+    """Merge the latest downloaded file into the legacy text history and
+    publish the merged text history as a new snapshot, with its counts.
+
+    All values stay text. A missing history counts as empty (a first merge).
+    The previous snapshot stays current until the new one is complete.
+    """
+    files = tables.extract_files
+    try:
+        text = tables.history
+        text.schema
+    except AnalysisException:
+        text = tables.spark.createDataFrame([], LEGACY_HISTORY_SCHEMA)
+    flagged = hist.merge_text(files, text)
+    obs = Observation("merge_download")
+    observed = flagged.observe(obs, *hist.audit_metrics())
+    path = store.stage(observed.drop("_fresh_rows", "_history_rows"))
+    m = obs.get
+    fresh_n, hist_n, kept = int(m["fresh_rows"] or 0), int(m["history_rows"] or 0), int(m["rows_kept"])
+    audit = {"fresh_rows": fresh_n, "history_rows": hist_n, "rows_read": fresh_n + hist_n, "rows_kept": kept,
+             "rows_removed": fresh_n + hist_n - kept, "replaced": int(m["replaced"])}
+    snap = store.commit(path, run_key=f"merge_download;tables={tables.tables_dir}", label="merge_download",
+                        stats=audit, rows=kept)
+    return RunResult(snap, audit, reused=False)
+
+
 def replay(tables: Tables, store: SnapshotStore, params: RefreshParams, as_of_dates) -> list[RunResult]:
     """Scheduled refreshes in order, each reading what the previous published;
     runs already published are skipped, so a stopped replay resumes."""
@@ -152,4 +178,4 @@ def committed_windows(store: SnapshotStore) -> DataFrame:
 
 
 __all__ = ["RunResult", "backfill", "committed_windows", "first_load", "fresh_rows", "legacy_history",
-           "merge_plan", "migrate_legacy", "refresh", "replay"]
+           "merge_download", "merge_plan", "migrate_legacy", "refresh", "replay"]

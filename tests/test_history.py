@@ -98,3 +98,25 @@ def test_empty_inputs(spark):
     assert hist.upsert(empty, old).count() == 1
     assert hist.upsert(old, empty).count() == 1
     assert hist.upsert(empty, empty).count() == 0
+
+
+def test_merge_download_counts_and_missing_history(spark, sf001, tmp_path):
+    from casetrail.plans import refresh as jobs
+    from casetrail.sources.snapshots import SnapshotStore
+    from casetrail.sources.tables import Tables
+
+    store = SnapshotStore(spark, str(tmp_path / "text_history"))
+    run = jobs.merge_download(Tables(spark, sf001), store)
+    a = run.audit
+    latest = spark.read.parquet(f"{sf001}/extract_files.parquet").agg(F.max("file_id")).collect()[0][0]
+    fresh_n = spark.read.parquet(f"{sf001}/extract_files.parquet").where(F.col("file_id") == latest).count()
+    assert a["fresh_rows"] == fresh_n
+    assert a["history_rows"] == spark.read.parquet(f"{sf001}/history.parquet").count()
+    assert a["rows_removed"] == a["rows_read"] - a["rows_kept"] and a["rows_kept"] == store.read().count()
+    assert rows_of(store.read()) == rows_of(history_jobs.merge_history(spark, sf001))
+    # Without a history the merge keeps the first row of each key of the file.
+    only_files = tmp_path / "only_files"
+    only_files.mkdir()
+    spark.read.parquet(f"{sf001}/extract_files.parquet").write.parquet(str(only_files / "extract_files.parquet"))
+    first = jobs.merge_download(Tables(spark, str(only_files)), SnapshotStore(spark, str(tmp_path / "first")))
+    assert first.audit["history_rows"] == 0 and first.audit["rows_kept"] <= fresh_n
