@@ -69,9 +69,12 @@ class SnapshotStore:
     def snapshots(self) -> list[Snapshot]:
         """Published snapshots, oldest first (a small driver-side list)."""
         if self._known is None:
-            rows = self.entries().orderBy("snapshot_id").collect()
-            self._known = [Snapshot(r.snapshot_id, r.path, r.rows, r.run_key, r.label, dict(r.stats or {}))
-                           for r in rows]
+            rows = []
+            if exists(self.spark, self.manifest_path):
+                rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest_path).collect()
+            self._known = sorted(
+                (Snapshot(r.snapshot_id, r.path, r.rows, r.run_key, r.label, dict(r.stats or {})) for r in rows),
+                key=lambda snap: snap.snapshot_id)
         return list(self._known)
 
     def refresh(self) -> None:
