@@ -56,11 +56,14 @@ def write_csv_dir(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def write_csv_file(df: DataFrame, path: str) -> int:
+def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
+                   order_by: list[str] | None = None, columns: list[str] | None = None) -> int:
     """``df`` as one CSV file at ``path``; returns the number of rows written.
 
-    The file appears under its final name only when complete; an existing
-    file is never replaced.
+    With ``order_by`` the rows are written in that order (sorted inside the
+    single write task); ``columns`` picks the columns written, so an ordering
+    column need not appear in the file. The file appears under its final name
+    only when complete; an existing file is never replaced.
     """
     spark = df.sparkSession
     final, fs = hadoop_path(spark, path)
@@ -68,8 +71,13 @@ def write_csv_file(df: DataFrame, path: str) -> int:
         raise FileExistsError(path)
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     obs = Observation("csv_rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(1).write.mode("errorifexists").options(
-        **WRITE_OPTIONS).csv(staging)
+    single = df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(1)
+    if order_by:
+        single = single.sortWithinPartitions(*order_by)
+    if columns is not None:
+        single = single.select(*columns)
+    options = {**WRITE_OPTIONS, "sep": sep, "encoding": encoding}
+    single.write.mode("errorifexists").options(**options).csv(staging)
     staging_path, _ = hadoop_path(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -80,12 +88,13 @@ def write_csv_file(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+             encoding: str = "UTF-8") -> DataFrame:
     """A CSV file or folder read with a declared schema; an empty field reads
     as NULL."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**{**READ_OPTIONS, "sep": sep, "encoding": encoding}).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """A CSV read with every column as text."""
-    return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]), sep, encoding)

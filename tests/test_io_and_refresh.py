@@ -147,3 +147,20 @@ def test_rejects_bad_refresh_parameters(spark, sf0001):
     with pytest.raises(ValueError):
         jobs.refresh(t, store, RefreshParams(dt.date(2025, 1, 15), dt.date(2026, 1, 1), 30, ()))
     assert store.latest() is None
+
+
+def test_legacy_header_csv_round_trip(spark, sf001):
+    from casetrail.sources.legacy_files import LEGACY_HEADER, read_legacy_csv, write_legacy_csv
+
+    # Shuffled on purpose: the writer must restore line order itself.
+    text = spark.read.parquet(f"{sf001}/history.parquet").repartition(4)
+    for sep in (",", ";"):
+        path = os.path.join(_tmp(), "history.csv")
+        assert write_legacy_csv(text, path, sep=sep) == text.count()
+        with open(path, encoding="utf-8") as fh:
+            assert fh.readline().rstrip("\n").split(sep)[:2] == [LEGACY_HEADER[0][0], LEGACY_HEADER[1][0]]
+        back = read_legacy_csv(spark, path, sep=sep)
+        assert back.columns == text.columns
+        got = [tuple(r)[1:] for r in back.orderBy("line_no").collect()]
+        want = [tuple(None if v == "" else v for v in tuple(r)[1:]) for r in text.orderBy("line_no").collect()]
+        assert got == want
