@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from casetrail.functions.codes import is_sub_step, near_sub_code
@@ -48,6 +48,15 @@ def step_check_counts(flags: DataFrame) -> DataFrame:
     return counts.unpivot([], list(STEP_CHECKS), "check", "bad_rows").select("check", "bad_rows")
 
 
+def write_quarantine(flags: DataFrame, path: str) -> dict[str, int]:
+    """Write the failing steps to ``path`` and return the failing-step count
+    of every check, gathered during the same pass."""
+    obs = Observation("step_checks")
+    observed = flags.observe(obs, *[F.count_if(n).alias(n) for n in STEP_CHECKS])
+    quarantine(observed).write.mode("errorifexists").parquet(path)
+    return {n: int(obs.get[n] or 0) for n in STEP_CHECKS}
+
+
 def quarantine(flags: DataFrame) -> DataFrame:
     """Failing steps with the list of checks each fails."""
     failed = F.filter(F.array(*[F.when(F.col(n), F.lit(n)) for n in STEP_CHECKS]), lambda x: x.isNotNull())

@@ -57,12 +57,15 @@ def case_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- data quality ---------------------------------------------------------
 
 def validate_steps(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Counts per step check; failing steps are written to a quarantine table."""
+    """Counts per step check; failing steps are written to a quarantine table.
+
+    One pass over the steps: the counts are observed on the quarantine write.
+    """
     t = Tables(spark, tables_dir)
     flags = quality.step_check_flags(t.steps, t.cases, t.statuses, t.reasons)
     target = quarantine_dir or fresh_dir(spark, "quarantine")
-    quality.quarantine(flags).write.mode("errorifexists").parquet(target)
-    return quality.step_check_counts(flags)
+    counts = quality.write_quarantine(flags, target)
+    return spark.createDataFrame([(c, int(counts[c])) for c in quality.STEP_CHECKS], "check string, bad_rows bigint")
 
 
 def unknown_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,3 +36,21 @@ def test_matches_reference_sql(spark, request, folder, name, job):
     want = duck_rows(load_sql(name), tables, df.columns)
     assert len(got) > 0
     assert_same_rows(got, want, name)
+
+
+def test_quarantine_lists_every_failing_step(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from casetrail.operators import quality
+    from casetrail.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    flags = quality.step_check_flags(t.steps, t.cases, t.statuses, t.reasons)
+    counts = quality.write_quarantine(flags, str(tmp_path / "q"))
+    q = spark.read.parquet(str(tmp_path / "q"))
+    assert q.select("step_id").distinct().count() == q.count()
+    exploded = q.select(F.explode("failed_checks").alias("check")).groupBy("check").count()
+    per_check = {r.check: r["count"] for r in exploded.collect()}
+    assert {c: per_check.get(c, 0) for c in quality.STEP_CHECKS} == counts
+    assert rows_of(quality.step_check_counts(flags)) == rows_of(spark.createDataFrame(
+        list(counts.items()), "check string, bad_rows bigint"))
