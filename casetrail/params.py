@@ -7,7 +7,7 @@ reads the clock, so a run is reproducible from its parameters.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Event codes that mark a step as a sub-step (a scheduled follow-up) rather
 # than a principal step.
@@ -81,7 +81,9 @@ class RefreshParams:
     workgroups: tuple[int, ...]
     sub_codes: tuple[str, ...] = DEFAULT_SUB_CODES
     code_match: str = "exact"
-    extra: dict = field(default_factory=dict, compare=False)
+    # Read legacy missing-value spellings (NA, NULL, nan, ...) in the text
+    # history as NULL, as the old spreadsheet reader did; off by default.
+    blank_null_tokens: bool = False
 
     @property
     def end(self) -> dt.date:
@@ -100,7 +102,8 @@ class RefreshParams:
         codes = ",".join(self.sub_codes)
         return (
             f"start={self.start.isoformat()};as_of={self.as_of.isoformat()};"
-            f"hold_back={int(self.hold_back_days)};groups={groups};codes={codes};match={self.code_match}"
+            f"hold_back={int(self.hold_back_days)};groups={groups};codes={codes};match={self.code_match};"
+            f"blank_tokens={self.blank_null_tokens}"
         )
 
     def with_as_of(self, as_of: dt.date) -> "RefreshParams":

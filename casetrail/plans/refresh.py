@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.operators import history as hist
+from casetrail.operators.cleaning import blank_null_tokens as blank_null_tokens_in
 from casetrail.operators.cleaning import sanitize
 from casetrail.operators.periods import month_window_bounds
 from casetrail.operators.workflows import extract
@@ -38,13 +39,16 @@ class RunResult:
     reused: bool
 
 
-def legacy_history(tables: Tables) -> DataFrame:
-    """The legacy text history typed, every row kept; empty when absent."""
+def legacy_history(tables: Tables, blank_null_tokens: bool = False) -> DataFrame:
+    """The legacy text history typed, every row kept; empty when absent.
+    With ``blank_null_tokens`` missing-value spellings become NULL first."""
     try:
         text = tables.history
         text.schema  # resolves the path
     except AnalysisException:
         text = tables.spark.createDataFrame([], LEGACY_HISTORY_SCHEMA)
+    if blank_null_tokens:
+        text = blank_null_tokens_in(text)
     return hist.type_legacy(text)
 
 
@@ -100,7 +104,7 @@ def refresh(tables: Tables, store: SnapshotStore, params: RefreshParams, label:
     if done is not None:
         return RunResult(done, dict(done.stats), reused=True)
     current = store.latest()
-    old = store.read(current) if current is not None else legacy_history(tables)
+    old = store.read(current) if current is not None else legacy_history(tables, params.blank_null_tokens)
     flagged = merge_plan(fresh_rows(tables, extract_params), old, tables.spark)
     return _publish_merge(store, flagged, run_key, label)
 

@@ -164,3 +164,14 @@ def test_legacy_header_csv_round_trip(spark, sf001):
         got = [tuple(r)[1:] for r in back.orderBy("line_no").collect()]
         want = [tuple(None if v == "" else v for v in tuple(r)[1:]) for r in text.orderBy("line_no").collect()]
         assert got == want
+
+
+def test_refresh_can_blank_legacy_null_spellings(spark, sf001):
+    from dataclasses import replace
+
+    t = Tables(spark, sf001)
+    kept = jobs.legacy_history(t).where(F.col("note").isin("NA", "NULL", "nan")).count()
+    assert kept > 0
+    assert jobs.legacy_history(t, blank_null_tokens=True).where(F.col("note").isin("NA", "NULL", "nan")).count() == 0
+    params = replace(STANDARD_REFRESH, blank_null_tokens=True)
+    assert params.run_key() != STANDARD_REFRESH.run_key()
