@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.timestamps import month_of, ntz_literal
 from casetrail.operators import history as hist
+from casetrail.operators import reports
 from casetrail.plans import refresh as jobs
 from casetrail.plans.standard import QUARTERLY_AS_OF, STANDARD_REFRESH
 from casetrail.schema import HISTORY_COLUMNS, HISTORY_KEY
@@ -216,3 +217,14 @@ def open_backlog(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH)
         F.min("created_at").alias("oldest_created_at"),
         F.count_if(F.col("due_at") < as_of).alias("overdue"),
     )
+
+
+def stale_open_workflows(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH,
+                         idle_days: int = 30) -> DataFrame:
+    """Open workflows idle for more than ``idle_days`` before the as-of date."""
+    return reports.stale_open_workflows(_refreshed(spark, tables_dir, params), params.as_of, idle_days)
+
+
+def assignee_handover(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:
+    """Workflow months whose assigned person changed from the previous month."""
+    return reports.assignee_handovers(_refreshed(spark, tables_dir, params))

@@ -39,14 +39,18 @@ class RunResult:
     reused: bool
 
 
+def legacy_text(tables: Tables) -> DataFrame:
+    """The legacy text history as stored; empty when there is none yet."""
+    try:
+        return tables.history
+    except AnalysisException:
+        return tables.spark.createDataFrame([], LEGACY_HISTORY_SCHEMA)
+
+
 def legacy_history(tables: Tables, blank_null_tokens: bool = False) -> DataFrame:
     """The legacy text history typed, every row kept; empty when absent.
     With ``blank_null_tokens`` missing-value spellings become NULL first."""
-    try:
-        text = tables.history
-        text.schema  # resolves the path
-    except AnalysisException:
-        text = tables.spark.createDataFrame([], LEGACY_HISTORY_SCHEMA)
+    text = legacy_text(tables)
     if blank_null_tokens:
         text = blank_null_tokens_in(text)
     return hist.type_legacy(text)
@@ -140,13 +144,7 @@ def merge_download(tables: Tables, store: SnapshotStore) -> RunResult:
     All values stay text. A missing history counts as empty (a first merge).
     The previous snapshot stays current until the new one is complete.
     """
-    files = tables.extract_files
-    try:
-        text = tables.history
-        text.schema
-    except AnalysisException:
-        text = tables.spark.createDataFrame([], LEGACY_HISTORY_SCHEMA)
-    flagged = hist.merge_text(files, text)
+    flagged = hist.merge_text(tables.extract_files, legacy_text(tables))
     obs = Observation("merge_download")
     observed = flagged.observe(obs, *hist.audit_metrics())
     path = store.stage(observed.drop("_fresh_rows", "_history_rows"))
@@ -181,5 +179,5 @@ def committed_windows(store: SnapshotStore) -> DataFrame:
     return store.entries().where(F.col("label").startswith("window=")).select("snapshot_id", "label", "rows")
 
 
-__all__ = ["RunResult", "backfill", "committed_windows", "first_load", "fresh_rows", "legacy_history",
+__all__ = ["RunResult", "backfill", "committed_windows", "first_load", "fresh_rows", "legacy_history", "legacy_text",
            "merge_download", "merge_plan", "migrate_legacy", "refresh", "replay"]
