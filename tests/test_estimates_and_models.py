@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from casetrail.operators import estimates, models
@@ -13,7 +15,9 @@ from casetrail.schema import EXTRACT_SCHEMA
 from casetrail.sources.tables import Tables
 
 
-def test_distinct_cases_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_distinct_cases_within_five_percent(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     t = Tables(spark, sf001)
     est = {(r.workgroup, r.month): r for r in report_jobs.approx_distinct_cases(spark, sf001).collect()}
     exact = (t.steps.join(t.cases, "case_id").groupBy("workgroup", F.trunc(F.to_date("created_at"), "month")
@@ -35,7 +39,9 @@ def _exact_quantile(values, q):
     return values[-1]
 
 
-def test_completion_quantiles_within_one_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_completion_quantiles_within_one_percent(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     extract = extract_jobs.monthly_extract(spark, sf001)
     hours = estimates.completion_hours(extract).collect()
     by_group = {}
@@ -50,7 +56,9 @@ def test_completion_quantiles_within_one_percent(spark, sf001):
             assert math.isclose(est, want, rel_tol=0.01, abs_tol=1e-9), (g, q, est, want)
 
 
-def test_top_assignees_are_the_busiest(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_top_assignees_are_the_busiest(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     extract = extract_jobs.monthly_extract(spark, sf001)
     counts = {}
     for r in extract.where("assignee_id IS NOT NULL").groupBy("workgroup", "assignee_id").count().collect():
