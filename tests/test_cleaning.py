@@ -96,3 +96,41 @@ def test_sanitized_extract_keeps_rows_and_types(spark, sf001):
     floor = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
     ts_cols = [f.name for f in clean.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     assert clean.where(F.greatest(*[F.col(c) < floor for c in ts_cols])).count() == 0
+
+
+def test_clean_text_properties_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(["a", " ", "\t", "\n", "\r", "\x00", "\x01", "\x0b", "\x1f", "\x7f", "é", "́",
+                                "🙂", '"', ",", "\\"])
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.text(alphabet, max_size=12), min_size=1, max_size=6))
+    def check(texts):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+        once = df.select("i", clean_text("s").alias("s"))
+        twice = once.select("i", clean_text("s").alias("s"))
+        a = sorted(map(tuple, once.collect()))
+        assert a == sorted(map(tuple, twice.collect()))
+        for i, s in a:
+            assert "\r" not in s and not any(ord(ch) < 32 and ch not in "\t\n" for ch in s)
+            original = texts[i]
+            kept = "".join(ch for ch in original if not (ord(ch) < 32 and ch not in "\t\n\r"))
+            assert s == kept.replace("\r\n", "\n").replace("\r", "\n")
+
+    check()
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    base = rows_of(extract_jobs.monthly_extract(spark, sf001))
+    stamps = rows_of(cleaning_jobs.clean_timestamps(spark, sf001))
+    zoned = spark.sql("SELECT TIMESTAMP '2025-01-01 00:00:00-03:00' AS t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert rows_of(extract_jobs.monthly_extract(spark, sf001)) == base
+        assert rows_of(cleaning_jobs.clean_timestamps(spark, sf001)) == stamps
+        assert sanitize(zoned, as_text=True).collect()[0].t == "2025-01-01 03:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
