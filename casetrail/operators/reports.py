@@ -154,3 +154,26 @@ def assignee_handovers(history: DataFrame) -> DataFrame:
     return rows.select("*", prev.alias("previous_assignee_id")).where(
         F.col("previous_assignee_id").isNotNull() & (F.col("previous_assignee_id") != F.col("assignee_id"))
     ).select("case_id", "workflow_id", "month", "step_id", "previous_assignee_id", "assignee_id")
+
+
+def history_growth(snapshots: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per published history snapshot: rows, distinct keys, months covered and
+    the run's counts (rows read, kept and removed, keys replaced)."""
+    per_snapshot = snapshots.groupBy("snapshot_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct("step_id", "workflow_id")).alias("keys"),
+        F.count_distinct(month_of("created_at")).alias("months"),
+        F.min("created_at").alias("first_created_at"),
+        F.max("created_at").alias("last_created_at"),
+    )
+    runs = manifest.select(
+        "snapshot_id", "label",
+        F.col("stats")["rows_read"].alias("rows_read"),
+        F.col("stats")["rows_removed"].alias("rows_removed"),
+        F.col("stats")["replaced"].alias("replaced"),
+        F.col("stats")["fresh_rows"].alias("fresh_rows"),
+    )
+    return per_snapshot.join(runs, "snapshot_id", "left").select(
+        "snapshot_id", "label", "rows", "keys", "months", "first_created_at", "last_created_at",
+        "fresh_rows", "rows_read", "rows_removed", "replaced",
+    )

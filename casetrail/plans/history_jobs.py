@@ -228,3 +228,12 @@ def stale_open_workflows(spark: SparkSession, tables_dir: str, params=STANDARD_R
 def assignee_handover(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:
     """Workflow months whose assigned person changed from the previous month."""
     return reports.assignee_handovers(_refreshed(spark, tables_dir, params))
+
+
+def history_growth(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH,
+                   as_of_dates=QUARTERLY_AS_OF) -> DataFrame:
+    """How the history grew over the quarterly refreshes: one row per
+    published snapshot."""
+    store = _store(spark, "history_growth")
+    jobs.replay(Tables(spark, tables_dir), store, params, as_of_dates)
+    return reports.history_growth(store.read_all(), store.entries())

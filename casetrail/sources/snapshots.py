@@ -91,6 +91,18 @@ class SnapshotStore:
         hits = [s for s in self.snapshots() if s.run_key == run_key]
         return hits[-1] if hits else None
 
+    def read_all(self) -> DataFrame:
+        """Every published snapshot's rows, with its ``snapshot_id`` (one scan
+        per snapshot, unioned into one plan)."""
+        parts = [self.spark.read.parquet(s.path).withColumn("snapshot_id", F.lit(s.snapshot_id).cast("bigint"))
+                 for s in self.snapshots()]
+        if not parts:
+            raise LookupError(f"no snapshot has been published under {self.root}")
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The rows of ``snapshot`` (default: the current one)."""
         snap = snapshot or self.latest()

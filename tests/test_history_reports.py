@@ -68,3 +68,23 @@ def test_handover_on_built_rows(spark):
     df = spark.createDataFrame([row(1, 1, 10), row(2, 2, 10), row(3, 3, 11), row(4, 4, None)], HISTORY_SCHEMA)
     got = [tuple(r) for r in reports.assignee_handovers(df).collect()]
     assert got == [(1, 7, dt.date(2025, 3, 1), 3, 10, 11)]
+
+
+def test_history_growth_matches_each_snapshot(spark, sf001):
+    from casetrail.plans import refresh as jobs
+    from casetrail.sources.snapshots import SnapshotStore
+    from casetrail.sources.tables import Tables
+    import tempfile
+
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="casetrail-growth-"))
+    runs = jobs.replay(Tables(spark, sf001), store, STANDARD_REFRESH,
+                       (dt.date(2025, 4, 20), dt.date(2025, 7, 20)))
+    got = {r.snapshot_id: r for r in reports.history_growth(store.read_all(), store.entries()).collect()}
+    assert sorted(got) == [r.snapshot.snapshot_id for r in runs]
+    for run in runs:
+        snap = store.read(run.snapshot)
+        g = got[run.snapshot.snapshot_id]
+        assert g.rows == snap.count() == run.audit["rows_kept"]
+        assert g.keys == snap.groupBy("step_id", "workflow_id").count().count()
+        assert g.replaced == run.audit["replaced"] and g.rows_read == run.audit["rows_read"]
+    assert got[runs[1].snapshot.snapshot_id].rows >= got[runs[0].snapshot.snapshot_id].rows
