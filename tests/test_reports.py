@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from casetrail.plans import cleaning_jobs, extract_jobs, report_jobs
+from casetrail.plans import cleaning_jobs, extract_jobs, history_jobs, report_jobs
 from casetrail.plans.sql import load_sql
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
@@ -24,6 +24,10 @@ ORACLE_QUERIES = [
     ("validate_steps", report_jobs.validate_steps),
     ("unknown_lookups", report_jobs.unknown_lookups),
     ("download_file_audit", report_jobs.download_file_audit),
+    ("frozen_history_rows", history_jobs.frozen_history_rows),
+    ("approx_distinct_cases", report_jobs.approx_distinct_cases),
+    ("approx_top_assignees", report_jobs.approx_top_assignees),
+    ("clean_text", cleaning_jobs.clean_text),
 ]
 
 
