@@ -28,6 +28,7 @@ ORACLE_QUERIES = [
     ("approx_distinct_cases", report_jobs.approx_distinct_cases),
     ("approx_top_assignees", report_jobs.approx_top_assignees),
     ("clean_text", cleaning_jobs.clean_text),
+    ("validate_legacy_files", report_jobs.validate_legacy_files),
 ]
 
 
