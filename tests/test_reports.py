@@ -29,6 +29,7 @@ ORACLE_QUERIES = [
     ("approx_top_assignees", report_jobs.approx_top_assignees),
     ("clean_text", cleaning_jobs.clean_text),
     ("validate_legacy_files", report_jobs.validate_legacy_files),
+    ("approx_completion_quantiles", report_jobs.approx_completion_quantiles),
 ]
 
 
