@@ -106,9 +106,13 @@ def approx_top_assignees(spark: SparkSession, tables_dir: str, params=STANDARD_E
 
 # -- models ---------------------------------------------------------------
 
-def deadline_miss_model(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
-    """Train the late-completion classifier; held-out rows with their scores."""
-    return models.deadline_miss_model(monthly_extract(spark, tables_dir, params)).scored()
+def deadline_miss_model(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT,
+                        model_dir: str | None = None) -> DataFrame:
+    """Train the late-completion classifier, save the fitted pipeline, and
+    return the held-out rows with their scores."""
+    trained = models.deadline_miss_model(monthly_extract(spark, tables_dir, params))
+    trained.model.write().save(model_dir or fresh_dir(spark, "models/deadline_miss"))
+    return trained.scored()
 
 
 def substep_volume_forecast(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:

@@ -119,3 +119,16 @@ def test_forecast_follows_a_linear_trend(spark):
     assert out.forecast_month == dt.date(2025, 9, 1)
     assert math.isclose(out.forecast_sub_steps, 90.0, rel_tol=1e-9)
     assert math.isclose(out.backtest_abs_error, 0.0, abs_tol=1e-9)
+
+
+def test_saved_deadline_model_scores_like_the_trained_one(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    path = str(tmp_path / "model")
+    scored = report_jobs.deadline_miss_model(spark, sf001, model_dir=path)
+    loaded = PipelineModel.load(path)
+    held_out = models.deadline_features(extract_jobs.monthly_extract(spark, sf001)).where(F.col("held_out"))
+    again = loaded.transform(held_out).select("step_id", "workflow_id", "prediction")
+    a = sorted((r.step_id, r.workflow_id, r.prediction) for r in scored.collect())
+    b = sorted((r.step_id, r.workflow_id, r.prediction) for r in again.collect())
+    assert a == b and len(a) > 0
