@@ -229,15 +229,32 @@ def _typed(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
 
 
+# Extract groups: (month, case, workflow) for workflow steps, and one group
+# per step for standalone steps (their ``standalone_step_id`` is the step id).
+EXTRACT_GROUP_KEY = ["month", "case_id", "workflow_id", "standalone_step_id", "workgroup"]
+
+
+def extract_groups(scoped: DataFrame, params: ExtractParams) -> DataFrame:
+    """Aggregated extract groups of scoped steps, workflow and standalone alike
+    (a batch or a streaming DataFrame). A standalone step is a group of one:
+    it is its own P when principal, has no L or M, and a standalone sub-step
+    or NULL code has no P, so it yields no row."""
+    keyed = scoped.withColumn("standalone_step_id", F.when(F.col("workflow_id").isNull(), F.col("step_id")))
+    return keyed.groupBy(*EXTRACT_GROUP_KEY).agg(*group_aggregates(params))
+
+
 def extract(steps: DataFrame, cases: DataFrame, statuses: DataFrame, reasons: DataFrame,
             params: ExtractParams) -> DataFrame:
-    """The full 26-column extract for a range: workflow rows, then standalone
-    rows (disjoint, so a plain ``UNION ALL``). One plan covers every month of
-    the range; the month is part of the grouping key, not a loop."""
+    """The full 26-column extract for a range: workflow rows and standalone rows.
+
+    One plan covers every month of the range (the month is part of the
+    grouping key, not a loop), and the steps are scanned and joined to the
+    cases once: standalone steps travel through the same aggregation as
+    groups of one, which costs a shuffle of those rows instead of a second
+    scan of the fact table.
+    """
     scoped = scoped_steps(steps, cases, params)
-    return summarize_workflows(scoped, statuses, reasons, params).unionByName(
-        standalone_steps(scoped, statuses, params)
-    )
+    return project_groups(extract_groups(scoped, params), statuses, reasons)
 
 
 def orphan_substep_months(scoped: DataFrame, params: ExtractParams) -> DataFrame:

@@ -146,5 +146,6 @@ def test_time_filter_reaches_the_scan_and_no_python(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    # P, L and M come from the aggregate: the steps are scanned once per branch.
-    assert plan.count("steps.parquet") == 2
+    # P, L and M come from the aggregate, standalone steps are groups of one:
+    # the steps are scanned once.
+    assert plan.count("steps.parquet") == 1
