@@ -94,6 +94,10 @@ def upsert_flagged(fresh: DataFrame, history: DataFrame, key: Sequence[str] = HI
     ``history_order``. Columns are the fresh ones, then history-only ones; a
     replaced row has NULL in the history-only columns. Adds ``_fresh_rows``
     and ``_history_rows``: how many rows of each input had the key.
+
+    The orders must tell apart rows of one key within each input (a line
+    number, a file and line) for the survivor to be deterministic; the
+    extract never repeats a key and published snapshots hold each key once.
     """
     columns = list(fresh.columns) + [c for c in history.columns if c not in set(fresh.columns)]
     width = max(len(fresh_order), len(history_order), 1)
