@@ -77,14 +77,18 @@ def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UT
     if columns is not None:
         single = single.select(*columns)
     options = {**WRITE_OPTIONS, "sep": sep, "encoding": encoding}
-    single.write.mode("errorifexists").options(**options).csv(staging)
     staging_path, _ = hadoop_path(spark, staging)
-    parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if not fs.rename(parts[0], final):
-        raise RuntimeError(f"could not publish {path}")
-    fs.delete(staging_path, True)
+    try:
+        single.write.mode("errorifexists").options(**options).csv(staging)
+        parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+        if not fs.rename(parts[0], final):
+            raise RuntimeError(f"could not publish {path}")
+    finally:
+        # The staging folder was made by this call; nothing else lives there.
+        if fs.exists(staging_path):
+            fs.delete(staging_path, True)
     return int(obs.get["rows"])
 
 

@@ -175,3 +175,12 @@ def test_refresh_can_blank_legacy_null_spellings(spark, sf001):
     assert jobs.legacy_history(t, blank_null_tokens=True).where(F.col("note").isin("NA", "NULL", "nan")).count() == 0
     params = replace(STANDARD_REFRESH, blank_null_tokens=True)
     assert params.run_key() != STANDARD_REFRESH.run_key()
+
+
+def test_failed_csv_write_publishes_nothing(spark):
+    folder = _tmp()
+    path = os.path.join(folder, "bad.csv")
+    bad = spark.createDataFrame([(1,)], "x int").select(F.assert_true(F.lit(False)).cast("string").alias("x"))
+    with pytest.raises(Exception):
+        csv_files.write_csv_file(bad, path)
+    assert os.listdir(folder) == []
