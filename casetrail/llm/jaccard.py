@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.llm.buckets import PACKED, bucket_count, home_of, pack, packed_batch, unpack
+from casetrail.llm.buckets import HASH_MASK, PACKED, bucket_count, home_of, pack, packed_batch, unpack
 from casetrail.llm.columns import text_slices
 from casetrail.llm.components import components
 from casetrail.llm.wordhash import SPACE_SEPARATORS, mix, shingles, split_words, text_buffer
@@ -31,7 +31,7 @@ SIGNATURE_WORDS = 16
 #: Stands for the several documents of a slice that have an n-gram in common.
 NOBODY = np.iinfo(np.int64).min
 #: Text bytes that are prepared at once; copies among them are sent once.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 5 << 20
 
 _SETS = "doc_id bigint, print bigint, n bigint, grams array<bigint>"
 _SETS_ARROW = pa.schema([("doc_id", pa.int64()), ("print", pa.int64()), ("n", pa.int64()), ("grams", pa.list_(pa.int64()))])
@@ -46,6 +46,7 @@ def _deal(size: int, buckets: int):
                 order = np.argsort(docs, kind="stable")
                 docs, part = docs[order], part.take(pa.array(order))
                 grams, first = shingles(split_words(*text_buffer(part.column("text")), SPACE_SEPARATORS), size)
+                grams &= HASH_MASK
                 sets = [np.unique(grams[a:b]) for a, b in zip(first, first[1:])]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 prints = np.array([np.bitwise_xor.reduce(mix(s)) if len(s) else 0 for s in sets], np.uint64)
@@ -87,7 +88,7 @@ def _find_shared(buckets: int):
         shared[order] = np.repeat(apart, np.diff(np.append(starts, len(grams))))
         shared &= docs[owner] != NOBODY
         owner, grams = owner[shared], grams[shared]
-        rows = [(0, *packed) for packed in pack(home_of(docs, buckets)[owner], (docs, prints, np.full(len(docs), -1)), owner, grams)]
+        rows = [(0, *packed) for packed in pack(home_of(docs, buckets)[owner], (docs, np.zeros_like(prints), np.full(len(docs), -1)), owner, grams)]
         return pa.concat_tables([passed, pa.Table.from_batches([packed_batch(rows)])]) if rows else passed
 
     return run

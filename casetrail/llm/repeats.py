@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrail.llm.buckets import PACKED, bucket_count, home_of, pack, packed_batch, unpack
+from casetrail.llm.buckets import HASH_MASK, PACKED, bucket_count, home_of, pack, packed_batch, unpack
 from casetrail.llm.columns import text_slices, with_batch_columns
 from casetrail.llm.spans import cut_spans
 from casetrail.llm.suffixes import common_prefixes, suffix_array
@@ -30,7 +30,7 @@ ANCHOR_BYTES = 20
 #: An anchor with more different segments than this has its strings dealt one by one.
 CROWDED = 2048
 #: Text bytes that are prepared at once; repeats among them are settled there.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 5 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _ENTRY = np.dtype([("anchor", "<u4"), ("segment", "<u8")])
@@ -198,11 +198,12 @@ def _segment_row(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.nd
 def _cut_segments(length: int, buckets: int):
     """Turn covered segments into spans, and send the bytes of those to compare to their bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs, part in _sorted_slices(batches):
+        known = (batch.filter(pc.is_valid(batch.column("covered"))) for batch in batches)
+        for docs, part in _sorted_slices(known):
             data, offsets = text_buffer(part.column("text"))
             text, starts, lasts, anchors, marks = _segments(data, offsets, length)
             salt = mix(np.arange(len(docs), dtype=np.uint64))
-            keys = marks ^ salt[text]
+            keys = (marks & HASH_MASK) ^ salt[text]
 
             def marked(column: str) -> np.ndarray:
                 lists = part.column(column)
@@ -291,12 +292,13 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     have none, aren't compared with each other, and rows without one have no
     spans. An input column ``repeats`` is replaced.
     """
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    buckets = bucket_count(texts)
-    marks = (texts.mapInArrow(_deal(length, buckets), PACKED)
+    buckets = bucket_count(documents)
+    marks = (documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_deal(length, buckets), PACKED)
              .groupBy("bucket").applyInArrow(_settle(buckets), PACKED)
              .groupBy("home").applyInArrow(_gather, _MARKS))
-    spans = (texts.join(marks.hint("shuffle_hash"), "doc_id").mapInArrow(_cut_segments(length, buckets), _SEGMENTS)
+    # Both joins are left joins over the same columns, so Spark can shuffle the texts once for both.
+    spans = (documents.drop("repeats").join(marks.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "covered", "different", "crowd")
+             .mapInArrow(_cut_segments(length, buckets), _SEGMENTS)
              .groupBy("bucket").applyInArrow(_compare(length), _SPANS)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_found")))
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
