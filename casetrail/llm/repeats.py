@@ -29,6 +29,8 @@ from casetrail.llm.wordhash import BLOCK, mix, text_buffer
 ANCHOR_BYTES = 20
 #: An anchor with more different segments than this has its strings dealt one by one.
 CROWDED = 2048
+#: Segment bytes whose suffixes are sorted at once, or those of one anchor.
+SORTED_BYTES = 1 << 20
 #: Text bytes that are prepared at once; repeats among them are settled there.
 SLICE_BYTES = 5 << 20
 
@@ -36,8 +38,8 @@ _BASE = 0x9E3779B97F4A7C15
 _ENTRY = np.dtype([("anchor", "<u4"), ("segment", "<u8")])
 COVERED, DIFFERENT, CROWD = 1, 2, 3
 _MARKS = "doc_id bigint, covered array<bigint>, different array<bigint>, crowd array<bigint>"
-_SEGMENTS = "bucket int, docs binary, starts binary, sizes binary, data binary"
-_SEGMENTS_ARROW = pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in ("docs", "starts", "sizes", "data")]])
+_SEGMENTS = "bucket int, docs binary, starts binary, sizes binary, anchors binary, data binary"
+_SEGMENTS_ARROW = pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in ("docs", "starts", "sizes", "anchors", "data")]])
 _SPANS = "doc_id bigint, start bigint, end bigint"
 _SPANS_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "end")])
 
@@ -191,8 +193,8 @@ def _joined(starts: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> tuple[np
     return starts[at], np.maximum.reduceat(ends, at), owner[at]
 
 
-def _segment_row(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: bytes | None) -> tuple:
-    return bucket, docs.astype(np.int64).tobytes(), starts.astype(np.int64).tobytes(), sizes.astype(np.int64).tobytes(), data
+def _segment_row(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, data: bytes | None) -> tuple:
+    return bucket, *[c.astype(np.int64).tobytes() for c in (docs, starts, sizes, anchors)], data
 
 
 def _cut_segments(length: int, buckets: int):
@@ -222,16 +224,17 @@ def _cut_segments(length: int, buckets: int):
             later = docs[owner] > docs[owner[firsts[place]]] if len(single) else np.zeros(0, bool)
             spans = _joined(np.concatenate((starts[covered], single[later])), np.concatenate((lasts[covered], single[later])) + length,
                             np.concatenate((text[covered], owner[later])))
-            rows = [_segment_row(int(docs[0]) % buckets, docs[spans[2]], spans[0] - offsets[spans[2]], spans[1] - spans[0], None)]
+            rows = [_segment_row(int(docs[0]) % buckets, docs[spans[2]], spans[0] - offsets[spans[2]], spans[1] - spans[0], spans[2], None)]
             begin = np.concatenate((starts[different], single[firsts]))
             size = np.concatenate((lasts[different] - starts[different], np.zeros(len(firsts), np.int64))) + length
             of = np.concatenate((text[different], owner[firsts]))
-            target = np.concatenate((anchors[different], strings[firsts])) % np.uint64(buckets)
+            shared = np.concatenate((anchors[different], strings[firsts]))
+            target = shared % np.uint64(buckets)
             order = np.argsort(target, kind="stable")
             for bucket in np.unique(target):
                 own = order[slice(*np.searchsorted(target, [bucket, bucket + np.uint64(1)], sorter=order))]
                 inside = np.arange(size[own].sum()) + np.repeat(begin[own] - np.cumsum(size[own]) + size[own], size[own])
-                rows.append(_segment_row(int(bucket), docs[of[own]], begin[own] - offsets[of[own]], size[own], data[inside].tobytes()))
+                rows.append(_segment_row(int(bucket), docs[of[own]], begin[own] - offsets[of[own]], size[own], shared[own] >> np.uint64(1), data[inside].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SEGMENTS_ARROW)], schema=_SEGMENTS_ARROW)
 
     return run
@@ -260,23 +263,31 @@ def repeated_strings(docs: np.ndarray, sizes: np.ndarray, data: np.ndarray, leng
 
 
 def _compare(length: int):
+    """In one bucket: the spans of settled segments, and those that sorting the others' suffixes finds."""
     def run(table: pa.Table) -> pa.Table:
         settled = pc.is_null(table.column("data"))
 
         def columns(rows: pa.Table) -> list[np.ndarray]:
-            return [np.frombuffer(b"".join(rows.column(c).to_pylist()), np.int64) for c in ("docs", "starts", "sizes")]
+            return [np.frombuffer(b"".join(rows.column(c).to_pylist()), np.int64) for c in ("docs", "starts", "sizes", "anchors")]
 
-        docs, starts, sizes = columns(table.filter(settled))
+        docs, starts, sizes, _ = columns(table.filter(settled))
         made = [(docs, starts, starts + sizes)]
         rest = table.filter(pc.invert(settled))
-        docs, starts, sizes = columns(rest)
-        if len(docs):
-            data = np.frombuffer(b"".join(rest.column("data").to_pylist()), np.uint8)
-            found = repeated_strings(docs, sizes, data, length)
-            segment = np.searchsorted(np.cumsum(sizes), found, "right")
-            begin = found - (np.cumsum(sizes) - sizes)[segment] + starts[segment]
+        docs, starts, sizes, anchors = columns(rest)
+        data = np.frombuffer(b"".join(rest.column("data").to_pylist()), np.uint8)
+        places = np.cumsum(sizes) - sizes
+        order = np.argsort(anchors, kind="stable")
+        first = np.concatenate(([True], np.diff(anchors[order]) != 0))[: len(order)]
+        reached = (np.cumsum(sizes[order]) - sizes[order])[np.flatnonzero(first)][np.cumsum(first) - 1]
+        # Only segments with the same anchor can agree, so some anchors at a time are sorted.
+        for own in np.split(order, np.flatnonzero(np.diff(reached // SORTED_BYTES)) + 1) if len(order) else []:
+            size = sizes[own]
+            shift = np.cumsum(size) - size
+            found = repeated_strings(docs[own], size, data[np.arange(size.sum()) + np.repeat(places[own] - shift, size)], length)
+            segment = np.searchsorted(shift + size, found, "right")
+            begin = found - shift[segment] + starts[own][segment]
             begin, end, segment = _joined(begin, begin + length, segment)
-            made.append((docs[segment], begin, end))
+            made.append((docs[own][segment], begin, end))
         return pa.Table.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*made)], schema=_SPANS_ARROW)
 
     return run
