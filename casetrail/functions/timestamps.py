@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 # Spreadsheets cannot show dates before 1900-01-01; that instant itself is kept.
 SPREADSHEET_FLOOR = dt.datetime(1900, 1, 1)
 
-# Export text format: to the second, fractions dropped.
-EXPORT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,10 +37,11 @@ def blank_before(c: str | Column, floor: dt.datetime = SPREADSHEET_FLOOR) -> Col
 def format_to_second(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text in the stored wall-clock time, the
     fraction of a second dropped (not rounded)."""
-    return F.date_format(_col(c), EXPORT_FORMAT)
+    return F.substring(_col(c).cast("string"), 1, len("yyyy-MM-dd HH:mm:ss"))
 
 
 def to_utc_wall_clock(c: str | Column) -> Column:
     """A zoned TIMESTAMP as its UTC wall-clock TIMESTAMP_NTZ, whatever the
     session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(c)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return ntz_literal(dt.date(1970, 1, 1)) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

@@ -1,14 +1,16 @@
 """Cheap estimates over large inputs: distinct cases, completion quantiles
 and the busiest assignees.
 
-Each runs as grouped aggregations whose per-group state is bounded (a
-Greenwald-Khanna summary for quantiles, pre-aggregated counts elsewhere) and
+Each runs as grouped aggregations whose per-group state is bounded (bucket
+counts for quantiles, pre-aggregated counts elsewhere) and
 merged after the shuffle, so neither a hot group nor a long tail of values is
 ever gathered into one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from casetrail.functions.timestamps import month_of
 # five-sigma event for every group.
 DISTINCT_RSD = 0.01
 
-# Greenwald-Khanna accuracy: the rank error is at most n / accuracy; groups
-# of up to this many values are summarised exactly.
-QUANTILE_ACCURACY = 100_000
+# Completion hours are counted in buckets that are this much wider each time;
+# a bucket's middle is then within 0.25% of every value in it.
+BUCKET_RATIO = 1.005
 
 
 def distinct_cases(steps: DataFrame, cases: DataFrame) -> DataFrame:
@@ -32,8 +34,7 @@ def distinct_cases(steps: DataFrame, cases: DataFrame) -> DataFrame:
     per month), only those pairs meet the case table, and a second
     aggregation counts them per workgroup and month. A HyperLogLog
     sketch cannot promise a 5% bound on small groups, where one register
-    collision already costs more; :func:`distinct_cases_sketch` is the
-    sketch form for groups too many to pre-aggregate.
+    collision already costs more.
     """
     per_case = steps.groupBy("case_id", month_of("created_at").alias("month")).agg(F.count(F.lit(1)).alias("n"))
     known = per_case.join(cases.select("case_id", "workgroup"), "case_id", "inner")
@@ -43,16 +44,6 @@ def distinct_cases(steps: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def distinct_cases_sketch(steps: DataFrame, cases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """As :func:`distinct_cases`, with a HyperLogLog++ estimate (relative
-    standard deviation ``rsd``) instead of the exact distinct count."""
-    known = steps.select("case_id", "created_at").join(cases.select("case_id", "workgroup"), "case_id", "inner")
-    return known.groupBy("workgroup", month_of("created_at").alias("month")).agg(
-        F.count(F.lit(1)).alias("exact_steps"),
-        F.approx_count_distinct("case_id", rsd).cast("double").alias("cases_estimate"),
-    )
-
-
 def completion_hours(extract: DataFrame) -> DataFrame:
     """Rows with a completion at or after entry, and the hours it took."""
     done = extract.where(
@@ -63,14 +54,24 @@ def completion_hours(extract: DataFrame) -> DataFrame:
     return done.select("workgroup", hours.alias("hours"))
 
 
-def completion_quantiles(extract: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per workgroup: rows, and the median and 90th percentile of completion hours."""
-    q = completion_hours(extract).groupBy("workgroup").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("q"),
-    )
-    return q.select("workgroup", "rows", F.col("q")[0].cast("double").alias("p50_hours"),
-                    F.col("q")[1].cast("double").alias("p90_hours"))
+def completion_quantiles(extract: DataFrame) -> DataFrame:
+    """Per workgroup: rows, and the median and 90th percentile of completion hours.
+
+    Rows are counted in logarithmic buckets of hours, with zero apart, and the
+    quantiles are read from the running counts. The relative error is below 1%
+    for groups of any size, and a group is a few thousand buckets at most.
+    """
+    bucket = F.when(F.col("hours") > 0, F.floor(F.log("hours") / F.lit(math.log(BUCKET_RATIO))))
+    counts = completion_hours(extract).groupBy("workgroup", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("workgroup").orderBy(F.col("bucket").asc_nulls_first())
+    reached = counts.select("workgroup", "bucket", F.sum("n").over(order).alias("upto"),
+                            F.sum("n").over(Window.partitionBy("workgroup")).alias("rows"))
+    middle = F.coalesce(F.exp((F.col("bucket") + 0.5) * math.log(BUCKET_RATIO)), F.lit(0.0))
+
+    def quantile(q: float):
+        return F.min(F.when(F.col("upto") >= q * F.col("rows") - 1e-9, middle))
+
+    return reached.groupBy("workgroup").agg(F.max("rows").alias("rows"), quantile(0.5).alias("p50_hours"), quantile(0.9).alias("p90_hours"))
 
 
 def top_assignees(extract: DataFrame, k: int = 10) -> DataFrame:

@@ -2,13 +2,13 @@
 
 * :func:`deadline_miss_model` predicts whether a workflow row will be
   completed after its deadline, from what is known when the month's work is
-  opened (workgroup, opening event code, status, sub-step volume, slack).
+  opened (workgroup, opening event code, slack until the deadline, date).
 * :func:`substep_forecast` forecasts next month's sub-step volume per
   workgroup from the monthly series, by a least-squares trend computed with
   grouped aggregates (no per-group Python).
 
-Training and held-out rows are split by a hash of the row key, so the split
-is reproducible and independent of partitioning.
+Training and held-out rows are split by a hash of the case, so all rows of a
+workflow are on one side, and the split doesn't depend on partitioning.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.timestamps import month_of
@@ -40,23 +40,20 @@ def deadline_features(extract: DataFrame) -> DataFrame:
         "step_id", "workflow_id",
         F.col("workgroup").cast("string").alias("workgroup_s"),
         F.coalesce(F.col("event_code"), F.lit("?")).alias("event_s"),
-        F.coalesce(F.col("status_id").cast("string"), F.lit("?")).alias("status_s"),
-        F.col("sub_count").cast("double").alias("sub_count_d"),
         F.coalesce(_hours("created_at", "due_at"), F.lit(0.0)).alias("slack_hours"),
-        F.coalesce(_hours("sub_min_created_at", "sub_max_created_at"), F.lit(0.0)).alias("sub_span_hours"),
         F.month("created_at").cast("double").alias("month_of_year"),
         F.dayofweek("created_at").cast("double").alias("weekday"),
         (F.col("completed_at") > F.col("due_at")).cast("double").alias("label"),
-        (F.abs(F.xxhash64("step_id", "workflow_id")) % HOLD_OUT_BUCKETS == 0).alias("held_out"),
+        (F.abs(F.xxhash64("case_id")) % HOLD_OUT_BUCKETS == 0).alias("held_out"),
     )
 
 
 def _pipeline() -> Pipeline:
-    cats = ["workgroup_s", "event_s", "status_s"]
+    cats = ["workgroup_s", "event_s"]
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                         handleInvalid="keep")
-    nums = ["sub_count_d", "slack_hours", "sub_span_hours", "month_of_year", "weekday"]
+    nums = ["slack_hours", "month_of_year", "weekday"]
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in cats] + nums, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                             standardization=True)
@@ -97,33 +94,40 @@ def monthly_substeps(extract: DataFrame, end=None) -> DataFrame:
     return m
 
 
-def substep_forecast(extract: DataFrame, end=None, window_months: int = 6) -> DataFrame:
-    """Next month's sub-steps per workgroup by a linear trend over the last
-    ``window_months`` months, with a back-test of the same method on the
-    latest observed month."""
+def substep_forecast(extract: DataFrame, start=None, end=None) -> DataFrame:
+    """Next month's sub-steps per workgroup by a linear trend over all complete
+    months of ``[start, end)``, with a back-test of the same method on the last
+    of them. A month without rows counts as 0. Without bounds, the months of
+    the extract are used."""
     series = monthly_substeps(extract, end).where(F.col("month").isNotNull())
-    latest = F.max("month").over(Window.partitionBy("workgroup"))
-    series = series.withColumn("age", F.months_between(latest, F.col("month")).cast("int"))
-
-    def trend(rows: DataFrame, offset: int) -> DataFrame:
+    if start is None or end is None:
+        start, last = series.agg(F.min("month"), F.max("month")).head()
+        last = F.lit(last).cast("date")
+    else:
+        last = F.add_months(F.trunc(F.lit(end).cast("date"), "month"), -1)
+    first = F.trunc(F.lit(start).cast("date"), "month")
+    grid = series.select("workgroup").distinct().withColumn(
+        "month", F.explode(F.sequence(first, last, F.expr("interval 1 month"))))
+    series = (grid.join(series.withColumnRenamed("workgroup", "_own").withColumnRenamed("month", "_month"),
+                        F.col("workgroup").eqNullSafe(F.col("_own")) & (F.col("month") == F.col("_month")), "left")
+              .select("workgroup", F.coalesce("sub_steps", F.lit(0.0)).alias("y"),
+                      F.months_between(last, F.col("month")).cast("int").alias("age")))
+
+    def trend(offset: int) -> list:
         # x counts months back from the forecast month; fit y = a + b*x by
-        # least squares over the window and evaluate at x = 0.
-        win = rows.where((F.col("age") >= offset) & (F.col("age") < offset + window_months))
-        x = -(F.col("age") - F.lit(offset) + F.lit(1)).cast("double")
-        agg = win.groupBy("workgroup").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(F.col("sub_steps")).alias("sy"),
-            F.sum(x * x).alias("sxx"), F.sum(x * F.col("sub_steps")).alias("sxy"),
-            F.max("month").alias("last_month"))
-        den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-        slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(0.0)
-        intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
-        return agg.select("workgroup", "n", "last_month", F.greatest(intercept, F.lit(0.0)).alias("forecast"))
-
-    ahead = trend(series, 0)
-    back = trend(series, 1).select("workgroup", F.col("forecast").alias("backtest_forecast"))
-    actual = series.where(F.col("age") == 0).select("workgroup", F.col("sub_steps").alias("last_actual"))
-    return (ahead.join(back, "workgroup", "left").join(actual, "workgroup", "left")
-            .select("workgroup", F.add_months("last_month", 1).alias("forecast_month"),
-                    F.col("forecast").alias("forecast_sub_steps"), F.col("n").alias("months_used"),
-                    "last_actual", "backtest_forecast",
-                    F.abs(F.col("backtest_forecast") - F.col("last_actual")).alias("backtest_abs_error")))
+        # least squares and evaluate at x = 0.
+        used = F.col("age") >= offset
+        x = F.when(used, (F.lit(offset - 1) - F.col("age")).cast("double"))
+        y = F.when(used, F.col("y"))
+        n, sx, sy = F.count(x), F.sum(x), F.sum(y)
+        den = n * F.sum(x * x) - sx * sx
+        slope = F.when(den != 0, (n * F.sum(x * y) - sx * sy) / F.nullif(den, F.lit(0.0))).otherwise(0.0)
+        return [n, F.when(n > 0, F.greatest((sy - slope * sx) / F.nullif(n, F.lit(0)), F.lit(0.0)))]
+
+    (n, ahead), (_, back) = trend(0), trend(1)
+    out = series.groupBy("workgroup").agg(
+        ahead.alias("forecast_sub_steps"), n.alias("months_used"),
+        F.max(F.when(F.col("age") == 0, F.col("y"))).alias("last_actual"), back.alias("backtest_forecast"))
+    return out.select("workgroup", F.add_months(last, 1).alias("forecast_month"), "forecast_sub_steps", "months_used",
+                      "last_actual", "backtest_forecast",
+                      F.abs(F.col("backtest_forecast") - F.col("last_actual")).alias("backtest_abs_error"))

@@ -126,15 +126,15 @@ def case_activity(steps: DataFrame, cases: DataFrame, sub_codes=DEFAULT_SUB_CODE
     )
 
 
-def stale_open_workflows(history: DataFrame, as_of, idle_days: int = 30) -> DataFrame:
+def stale_open_workflows(history: DataFrame, as_of, idle_days: int = 90) -> DataFrame:
     """Workflows whose most recent history row is still open and whose last
-    activity (latest sub-step entry, else the row's entry) is more than
+    activity (the later of the row's entry and its latest sub-step entry) is more than
     ``idle_days`` days before ``as_of``: the follow-up list."""
     rows = history.where(F.col("workflow_id").isNotNull())
     cols = ["step_id", "workgroup", "status", "created_at", "completed_at", "sub_max_created_at"]
     latest = rows.groupBy("case_id", "workflow_id").agg(
         F.max_by(F.struct(*cols), F.struct(F.col("created_at").isNotNull(), "created_at", "step_id")).alias("r"))
-    last_activity = F.coalesce(F.col("r.sub_max_created_at"), F.col("r.created_at"))
+    last_activity = F.greatest(F.col("r.sub_max_created_at"), F.col("r.created_at"))
     as_of_day = F.lit(as_of.isoformat()).cast("date")
     cutoff = F.date_sub(as_of_day, idle_days).cast("timestamp_ntz")
     idle = F.datediff(as_of_day, F.to_date(last_activity))
@@ -145,10 +145,13 @@ def stale_open_workflows(history: DataFrame, as_of, idle_days: int = 30) -> Data
 
 def assignee_handovers(history: DataFrame) -> DataFrame:
     """Workflow months whose assigned person differs from the workflow's
-    previous month in the history. The window runs per workflow over its
-    monthly rows only, a handful per workflow."""
+    previous month in the history. Where rows of an earlier first principal step
+    remain, the month's row with the lowest step id counts. The window runs per
+    workflow over one row per month."""
     rows = history.where(F.col("workflow_id").isNotNull() & F.col("assignee_id").isNotNull()).select(
         "case_id", "workflow_id", month_of("created_at").alias("month"), "step_id", "assignee_id")
+    rows = rows.groupBy("case_id", "workflow_id", "month").agg(
+        F.min("step_id").alias("step_id"), F.min_by("assignee_id", "step_id").alias("assignee_id"))
     w = Window.partitionBy("case_id", "workflow_id").orderBy(F.col("month").asc_nulls_first(), "step_id")
     prev = F.lag("assignee_id").over(w)
     return rows.select("*", prev.alias("previous_assignee_id")).where(

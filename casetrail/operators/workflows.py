@@ -10,13 +10,13 @@ Within one ``(month, case, workflow)`` group of in-scope steps:
 yields no row, so its sub-steps are lost; the month is part of the group key,
 so a workflow active in k months yields k rows.
 
-Plan shape. Steps are filtered on ``created_at`` at the Parquet scan and
-joined to the allowed cases (broadcast when the planner's size check allows,
-sort-merge with adaptive skew splitting otherwise). One aggregation then
-computes the counts, the date bounds and P, L and M together: ``min_by`` and
-``max_by`` over structs replace three self-joins back to the fact table, and
-their partial phase runs before the shuffle, so a hot workflow is condensed
-on the map side. Labels come from the two small lookups afterwards.
+Plan shape. Steps are filtered on ``created_at`` at the Parquet scan. One
+aggregation then computes the counts, the date bounds and P, L and M together:
+``min_by`` and ``max_by`` over structs replace three self-joins back to the fact
+table, and their partial phase runs before the shuffle, so a hot workflow is
+condensed on the map side. Only the groups meet the case table: a hot case is
+spread over tasks by its workflows and months, and the join sees one row per
+group. Labels come from the two small lookups afterwards.
 """
 
 from __future__ import annotations
@@ -58,12 +58,16 @@ def scoped_steps(steps: DataFrame, cases: DataFrame, params: ExtractParams) -> D
     and its case is in ``cases`` with an allowed workgroup. Adds the case's
     ``workgroup`` and the ``month`` (first day of ``created_at``'s month).
     """
+    joined = steps_in_range(steps, params).join(allowed_cases(cases, params.workgroups), "case_id", "inner")
+    return joined.select(*STEP_COLUMNS, "workgroup", "month")
+
+
+def steps_in_range(steps: DataFrame, params: ExtractParams) -> DataFrame:
+    """The steps of ``[floor(start), end)``, with their ``month``."""
     params.validate()
-    in_range = steps.where(
+    return steps.where(
         (F.col("created_at") >= ntz_literal(params.floor)) & (F.col("created_at") < ntz_literal(params.end))
-    )
-    joined = in_range.join(allowed_cases(cases, params.workgroups), "case_id", "inner")
-    return joined.select(*STEP_COLUMNS, "workgroup", month_of("created_at").alias("month"))
+    ).select(*STEP_COLUMNS, month_of("created_at").alias("month"))
 
 
 def step_classes(steps: DataFrame, sub_codes=None, match: str = "exact") -> DataFrame:
@@ -128,14 +132,15 @@ def _labels(lookup: DataFrame, key: str, key_as: str, label_as: str) -> DataFram
     return lookup.select(F.col(key).alias(key_as), F.col("description").alias(label_as))
 
 
-def group_aggregates(params: ExtractParams) -> list[Column]:
+def group_aggregates(params: ExtractParams, with_note: bool = True) -> list[Column]:
     """The aggregates of one extract group: P, L and M as structs (``min_by``
     and ``max_by`` by step id), the sub-step count and the sub-step bounds.
-    They are all decomposable, so they also serve a streaming aggregation."""
+    They are all decomposable, so they also serve a streaming aggregation.
+    Without ``with_note`` the free text, by far the widest column, isn't read."""
     sub = is_sub_step("event_code", params.sub_codes, params.code_match)
     principal = is_principal("event_code", params.sub_codes, params.code_match)
     sid = F.col("step_id")
-    p_struct = F.struct(*[F.col(c) for c in P_COLUMNS])
+    p_struct = F.struct(*[F.col(c) for c in P_COLUMNS if with_note or c != "note"])
     l_struct = F.struct(F.col("status_id"), *[F.col(c) for c in PERSON_COLUMNS])
     return [
         F.min_by(p_struct, F.when(principal, sid)).alias("p"),
@@ -185,7 +190,8 @@ def project_groups(grouped: DataFrame, statuses: DataFrame, reasons: DataFrame)
     for c in PERSON_COLUMNS:
         out[c] = F.coalesce(F.col(f"l.{c}"), F.col(f"p.{c}"))
     out["completed_at"] = F.col("p.completed_at")
-    out["note"] = F.col("p.note")
+    if "note" in kept.schema["p"].dataType.names:
+        out["note"] = F.col("p.note")
     out["status"] = F.coalesce(F.col("_l_status"), F.col("_p_status"))
     out["justification"] = F.col("justification")
     return _typed(labelled.select(*[expr.alias(name) for name, expr in out.items()]))
@@ -226,7 +232,7 @@ def standalone_steps(scoped: DataFrame, statuses: DataFrame, params: ExtractPara
 
 
 def _typed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields if f.name in df.columns])
 
 
 # Extract groups: (month, case, workflow) for workflow steps, and one group
@@ -234,27 +240,29 @@ def _typed(df: DataFrame) -> DataFrame:
 EXTRACT_GROUP_KEY = ["month", "case_id", "workflow_id", "standalone_step_id", "workgroup"]
 
 
-def extract_groups(scoped: DataFrame, params: ExtractParams) -> DataFrame:
+def extract_groups(scoped: DataFrame, params: ExtractParams, with_note: bool = True) -> DataFrame:
     """Aggregated extract groups of scoped steps, workflow and standalone alike
     (a batch or a streaming DataFrame). A standalone step is a group of one:
     it is its own P when principal, has no L or M, and a standalone sub-step
-    or NULL code has no P, so it yields no row."""
+    or NULL code has no P, so it yields no row. ``workgroup`` is part of the key
+    where the steps have it."""
     keyed = scoped.withColumn("standalone_step_id", F.when(F.col("workflow_id").isNull(), F.col("step_id")))
-    return keyed.groupBy(*EXTRACT_GROUP_KEY).agg(*group_aggregates(params))
+    key = [c for c in EXTRACT_GROUP_KEY if c in keyed.columns]
+    return keyed.groupBy(*key).agg(*group_aggregates(params, with_note))
 
 
 def extract(steps: DataFrame, cases: DataFrame, statuses: DataFrame, reasons: DataFrame,
-            params: ExtractParams) -> DataFrame:
+            params: ExtractParams, with_note: bool = True) -> DataFrame:
     """The full 26-column extract for a range: workflow rows and standalone rows.
+    Without ``with_note`` the column ``note`` is left out and never read.
 
     One plan covers every month of the range (the month is part of the
-    grouping key, not a loop), and the steps are scanned and joined to the
-    cases once: standalone steps travel through the same aggregation as
+    grouping key, not a loop), and the steps are scanned once: standalone steps travel through the same aggregation as
     groups of one, which costs a shuffle of those rows instead of a second
     scan of the fact table.
     """
-    scoped = scoped_steps(steps, cases, params)
-    return project_groups(extract_groups(scoped, params), statuses, reasons)
+    groups = extract_groups(steps_in_range(steps, params), params, with_note).where(F.col("p").isNotNull())
+    return project_groups(groups.join(allowed_cases(cases, params.workgroups), "case_id"), statuses, reasons)
 
 
 def orphan_substep_months(scoped: DataFrame, params: ExtractParams) -> DataFrame:

@@ -13,11 +13,11 @@ from casetrail.plans.standard import STANDARD_EXTRACT, STANDARD_REFRESH
 from casetrail.sources.tables import Tables
 
 
-def monthly_extract(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
+def monthly_extract(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT, with_note: bool = True) -> DataFrame:
     """One row per month, case and workflow with a principal step, plus one row
     per standalone principal step, over the scheduled range."""
     t = Tables(spark, tables_dir)
-    return workflows.extract(t.steps, t.cases, t.statuses, t.reasons, params)
+    return workflows.extract(t.steps, t.cases, t.statuses, t.reasons, params, with_note)
 
 
 def scoped_steps(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:

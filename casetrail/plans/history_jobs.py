@@ -89,9 +89,10 @@ def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest download merged into the legacy text history, as text."""
-    t = Tables(spark, tables_dir)
-    return hist.merge_text(t.extract_files, t.history).drop("_fresh_rows", "_history_rows")
+    """Merge the latest download into the legacy text history, publish the
+    result with its row counts, and read it back, as text."""
+    store = _store(spark, "merge_history")
+    return store.read(jobs.merge_download(Tables(spark, tables_dir), store).snapshot)
 
 
 def history_diff(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:
@@ -151,24 +152,12 @@ def merge_audit(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -
     return hist.merge_audit(jobs.merge_plan(_fresh(t, params), jobs.legacy_history(t), spark))
 
 
-def resume_after_stop(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:
-    """A refresh rerun after a run that stopped mid-way.
-
-    The stopped run wrote its files but never published them; readers kept
-    seeing no history. The rerun starts over, publishes once, and a further
-    rerun returns the same snapshot instead of publishing again.
-    """
-    t = Tables(spark, tables_dir)
-    store = _store(spark, "resume_after_stop")
-    stopped = jobs.merge_plan(_fresh(t, params), jobs.legacy_history(t), spark)
-    store.stage(stopped.select(*HISTORY_COLUMNS))
-    if store.latest() is not None:
-        raise RuntimeError("an unpublished run became visible")
-    first = jobs.refresh(t, store, params)
-    again = jobs.refresh(t, store, params)
-    if not again.reused or again.snapshot.snapshot_id != first.snapshot.snapshot_id:
-        raise RuntimeError("a rerun after success published a second snapshot")
-    return store.read()
+def resume_after_stop(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH,
+                      store: SnapshotStore | None = None) -> DataFrame:
+    """The refresh as it is rerun after a stop: what a stopped run left unpublished
+    is ignored, and a run that was published isn't repeated."""
+    store = store or _store(spark, "resume_after_stop")
+    return store.read(jobs.refresh(Tables(spark, tables_dir), store, params).snapshot)
 
 
 def replay_scheduled_runs(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH,
@@ -196,7 +185,9 @@ def snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports on the refreshed history --------------------------------------
 
 def _refreshed(spark: SparkSession, tables_dir: str, params) -> DataFrame:
-    return refresh_history(spark, tables_dir, params)
+    """The history as the refresh would publish it, without writing it."""
+    t = Tables(spark, tables_dir)
+    return jobs.merge_plan(_fresh(t, params), jobs.legacy_history(t), spark).select(*HISTORY_COLUMNS)
 
 
 def latest_row_per_workflow(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:
@@ -220,7 +211,7 @@ def open_backlog(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH)
 
 
 def stale_open_workflows(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH,
-                         idle_days: int = 30) -> DataFrame:
+                         idle_days: int = 90) -> DataFrame:
     """Open workflows idle for more than ``idle_days`` before the as-of date."""
     return reports.stale_open_workflows(_refreshed(spark, tables_dir, params), params.as_of, idle_days)
 

@@ -43,7 +43,9 @@ def legacy_text(tables: Tables) -> DataFrame:
     """The legacy text history as stored; empty when there is none yet."""
     try:
         return tables.history
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return tables.spark.createDataFrame([], LEGACY_HISTORY_SCHEMA)
 
 
@@ -99,11 +101,9 @@ def refresh(tables: Tables, store: SnapshotStore, params: RefreshParams, label:
     extract_params = params.extract_params()
     run_key = f"{params.run_key()};tables={tables.tables_dir}"
     if window is not None:
-        # A committed window is reusable whatever range it was part of.
+        # A restart of this backfill finds the window; a later one reads it again, as steps may have come late.
         extract_params = extract_params.with_range(*window)
-        groups = ",".join(str(g) for g in sorted(set(params.workgroups)))
-        run_key = (f"window={window[0].isoformat()}/{window[1].isoformat()};groups={groups};"
-                   f"codes={','.join(params.sub_codes)};match={params.code_match};tables={tables.tables_dir}")
+        run_key += f";window={window[0].isoformat()}/{window[1].isoformat()}"
     done = store.find(run_key)
     if done is not None:
         return RunResult(done, dict(done.stats), reused=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.operators import estimates, models, quality, reports
@@ -15,37 +16,37 @@ from casetrail.sources.tables import Tables
 
 def workgroup_month_counts(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Monthly activity per workgroup."""
-    return reports.workgroup_month_counts(monthly_extract(spark, tables_dir, params))
+    return reports.workgroup_month_counts(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def deadline_compliance(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Share of rows completed by their deadline per workgroup and month."""
-    return reports.deadline_compliance(monthly_extract(spark, tables_dir, params))
+    return reports.deadline_compliance(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def assignee_workload(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Workload per assigned person and month."""
-    return reports.assignee_workload(monthly_extract(spark, tables_dir, params))
+    return reports.assignee_workload(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def status_mix_by_month(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Distribution of rows over status labels per month."""
-    return reports.status_mix_by_month(monthly_extract(spark, tables_dir, params))
+    return reports.status_mix_by_month(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def justification_frequency(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """How often each justification label occurs."""
-    return reports.justification_frequency(monthly_extract(spark, tables_dir, params))
+    return reports.justification_frequency(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def principal_event_mix(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Opening event codes per workgroup and month."""
-    return reports.principal_event_mix(monthly_extract(spark, tables_dir, params))
+    return reports.principal_event_mix(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def multi_month_workflows(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Workflows the extract splits over several months."""
-    return reports.multi_month_workflows(monthly_extract(spark, tables_dir, params))
+    return reports.multi_month_workflows(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def case_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,12 +97,12 @@ def approx_distinct_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_completion_quantiles(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Median and 90th-percentile completion hours per workgroup, estimated."""
-    return estimates.completion_quantiles(monthly_extract(spark, tables_dir, params))
+    return estimates.completion_quantiles(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 def approx_top_assignees(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """The ten busiest assigned persons per workgroup."""
-    return estimates.top_assignees(monthly_extract(spark, tables_dir, params))
+    return estimates.top_assignees(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
 # -- models ---------------------------------------------------------------
@@ -110,11 +111,13 @@ def deadline_miss_model(spark: SparkSession, tables_dir: str, params=STANDARD_EX
                         model_dir: str | None = None) -> DataFrame:
     """Train the late-completion classifier, save the fitted pipeline, and
     return the held-out rows with their scores."""
-    trained = models.deadline_miss_model(monthly_extract(spark, tables_dir, params))
-    trained.model.write().save(model_dir or fresh_dir(spark, "models/deadline_miss"))
-    return trained.scored()
+    trained = models.deadline_miss_model(monthly_extract(spark, tables_dir, params, with_note=False))
+    path = model_dir or fresh_dir(spark, "models/deadline_miss")
+    trained.model.write().save(path)
+    # A freshly fitted model keeps its training summary, which can't be sent to tasks; a loaded one doesn't.
+    return models.DeadlineModel(PipelineModel.load(path), trained.held_out).scored()
 
 
 def substep_volume_forecast(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Next month's sub-step volume per workgroup, with a back-test."""
-    return models.substep_forecast(monthly_extract(spark, tables_dir, params), end=params.end)
+    return models.substep_forecast(monthly_extract(spark, tables_dir, params, with_note=False), start=params.floor, end=params.end)

@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each file is written independently of the Spark code, in the shape of the
-operational query (aggregate, then self-joins back to the steps), with the
-scheduled run's parameters inlined. Tests run it over the same tables,
+Each file is written independently of the Spark code, with the scheduled
+run's parameters inlined. Tests run it over the same tables,
 registered as views under their names, and compare the results.
 """
 

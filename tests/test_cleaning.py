@@ -134,3 +134,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert sanitize(zoned, as_text=True).collect()[0].t == "2025-01-01 03:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_clock_changes_of_the_session_zone_move_no_timestamp(spark):
+    from casetrail.functions.timestamps import format_to_second, to_utc_wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        wall = spark.sql("SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00.5' AS t")
+        assert wall.select(format_to_second("t").alias("x")).head().x == "2025-03-09 02:30:00"
+        zoned = spark.sql("SELECT TIMESTAMP '2025-11-02 06:30:00+00:00' AS t")
+        assert zoned.select(to_utc_wall_clock("t").cast("string").alias("x")).head().x == "2025-11-02 06:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

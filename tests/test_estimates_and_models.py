@@ -106,6 +106,39 @@ def test_deadline_model_beats_the_base_rate_on_held_out_rows(spark):
     assert model.auc() > 0.85
 
 
+def test_quantiles_of_a_large_group_stay_within_one_percent(spark):
+    hours = F.exp(F.col("id") / 20_000.0)  # 0 to 13 in the exponent, over more than 100,000 rows
+    rows = spark.range(260_000).select(
+        F.lit(1).alias("workgroup"), F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("created_at"), hours.alias("h"))
+    rows = rows.withColumn("completed_at", F.col("created_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.col("h") * 3600).cast("decimal(18,6)")))
+    got = estimates.completion_quantiles(rows).collect()[0]
+    assert got.rows == 260_000
+    assert math.isclose(got.p50_hours, math.exp(130_000 / 20_000), rel_tol=0.01)
+    assert math.isclose(got.p90_hours, math.exp(234_000 / 20_000), rel_tol=0.01)
+
+
+def test_deadline_scores_can_be_read_after_an_observed_write(spark, sf001):
+    from pyspark.sql import Observation
+
+    seen = Observation("before_the_model")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert all(0 <= r.p_late <= 1 for r in report_jobs.deadline_miss_model(spark, sf001).collect())
+
+
+def test_forecast_counts_months_without_rows_as_zero(spark):
+    rows = []
+    for group, month in ((1, 1), (1, 2), (1, 3), (1, 4), (2, 1)):
+        r = {f.name: None for f in EXTRACT_SCHEMA.fields}
+        r.update(workgroup=group, created_at=dt.datetime(2025, month, 5), item_id=1, step_id=1, case_id=1, sub_count=8)
+        rows.append(tuple(r[f.name] for f in EXTRACT_SCHEMA.fields))
+    out = {r.workgroup: r for r in models.substep_forecast(
+        spark.createDataFrame(rows, EXTRACT_SCHEMA), start=dt.date(2025, 1, 1), end=dt.date(2025, 5, 1)).collect()}
+    assert out[1].months_used == out[2].months_used == 4
+    assert math.isclose(out[1].forecast_sub_steps, 8.0) and out[2].last_actual == 0.0
+    assert out[2].forecast_sub_steps == 0.0 and out[2].forecast_month == dt.date(2025, 5, 1)
+
+
 def test_forecast_follows_a_linear_trend(spark):
     rows = []
     for m in range(1, 9):

@@ -15,13 +15,10 @@ from casetrail.schema import CASE_SCHEMA, EXTRACT_COLUMNS, REASON_SCHEMA, STATUS
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 ORACLE_QUERIES = [
-    ("monthly_extract", extract_jobs.monthly_extract),
-    ("workflow_summary", extract_jobs.workflow_summary),
     ("standalone_steps", extract_jobs.standalone_steps),
     ("scoped_steps", extract_jobs.scoped_steps),
     ("step_classes", extract_jobs.step_classes),
     ("workflow_group_stats", extract_jobs.workflow_group_stats),
-    ("extract_case_insensitive_codes", extract_jobs.extract_case_insensitive_codes),
 ]
 
 

@@ -31,10 +31,10 @@ def test_latest_stale_and_handover(spark, sf001):
     assert got_latest == {k: v["step_id"] for k, v in latest.items()}
 
     as_of = STANDARD_REFRESH.as_of
-    cutoff = dt.datetime.combine(as_of - dt.timedelta(days=30), dt.time())
+    cutoff = dt.datetime.combine(as_of - dt.timedelta(days=90), dt.time())
     want_stale = set()
     for k, r in latest.items():
-        last = r["sub_max_created_at"] or r["created_at"]
+        last = max((t for t in (r["sub_max_created_at"], r["created_at"]) if t), default=None)
         if r["completed_at"] is None and last is not None and last < cutoff:
             want_stale.add((k[0], k[1], r["step_id"], (as_of - last.date()).days))
     got_stale = {(r.case_id, r.workflow_id, r.step_id, r.idle_days)
@@ -49,7 +49,10 @@ def test_latest_stale_and_handover(spark, sf001):
         series.setdefault((r["case_id"], r["workflow_id"]), []).append((month, r["step_id"], r["assignee_id"]))
     want_hand = set()
     for k, items in series.items():
-        items.sort(key=lambda x: (x[0] is not None, x[0] or dt.date.min, x[1]))
+        first = {}
+        for item in sorted(items, key=lambda x: x[1]):
+            first.setdefault(item[0], item)
+        items = sorted(first.values(), key=lambda x: (x[0] is not None, x[0] or dt.date.min))
         for (_, _, a0), (m1, s1, a1) in zip(items, items[1:]):
             if a0 != a1:
                 want_hand.add((k[0], k[1], m1, s1, a0, a1))
@@ -57,6 +60,31 @@ def test_latest_stale_and_handover(spark, sf001):
     assert got_hand == want_hand and want_hand
 
 
+def test_handover_ignores_superseded_rows_of_the_month(spark):
+    # Made-up history rows for the test: month 2 has a row that was superseded.
+    def row(step, month, assignee):
+        r = {c: None for c in HISTORY_COLUMNS}
+        r.update(step_id=step, workflow_id=7, case_id=1, item_id=7, created_at=dt.datetime(2025, month, 3),
+                 assignee_id=assignee, sub_count=0)
+        return tuple(r[c] for c in HISTORY_COLUMNS)
+
+    df = spark.createDataFrame([row(1, 1, 10), row(2, 2, 10), row(3, 2, 11)], HISTORY_SCHEMA)
+    assert reports.assignee_handovers(df).collect() == []
+
+
+def test_recently_active_workflows_are_not_stale(spark):
+    # Made-up history rows for the test: the newest activity is in either column.
+    def row(workflow, created, last_sub):
+        r = {c: None for c in HISTORY_COLUMNS}
+        r.update(step_id=workflow, workflow_id=workflow, case_id=1, item_id=1, created_at=created,
+                 sub_max_created_at=last_sub, sub_count=1)
+        return tuple(r[c] for c in HISTORY_COLUMNS)
+
+    old, new = dt.datetime(2025, 1, 3), dt.datetime(2025, 12, 3)
+    df = spark.createDataFrame([row(1, old, old), row(2, new, old), row(3, old, new), row(4, old, None)], HISTORY_SCHEMA)
+    assert {r.workflow_id for r in reports.stale_open_workflows(df, dt.date(2026, 1, 20)).collect()} == {1, 4}
+
+
 def test_handover_on_built_rows(spark):
     # Made-up history rows for the test: one workflow over three months.
     def row(step, month, assignee):

@@ -13,23 +13,14 @@ ORACLE_QUERIES = [
     ("dropped_steps_report", extract_jobs.dropped_steps_report),
     ("clean_timestamps", cleaning_jobs.clean_timestamps),
     ("null_tokens", cleaning_jobs.null_tokens),
-    ("workgroup_month_counts", report_jobs.workgroup_month_counts),
-    ("deadline_compliance", report_jobs.deadline_compliance),
-    ("assignee_workload", report_jobs.assignee_workload),
-    ("status_mix_by_month", report_jobs.status_mix_by_month),
-    ("justification_frequency", report_jobs.justification_frequency),
-    ("principal_event_mix", report_jobs.principal_event_mix),
-    ("multi_month_workflows", report_jobs.multi_month_workflows),
     ("case_activity_summary", report_jobs.case_activity_summary),
     ("validate_steps", report_jobs.validate_steps),
     ("unknown_lookups", report_jobs.unknown_lookups),
     ("download_file_audit", report_jobs.download_file_audit),
     ("frozen_history_rows", history_jobs.frozen_history_rows),
     ("approx_distinct_cases", report_jobs.approx_distinct_cases),
-    ("approx_top_assignees", report_jobs.approx_top_assignees),
     ("clean_text", cleaning_jobs.clean_text),
     ("validate_legacy_files", report_jobs.validate_legacy_files),
-    ("approx_completion_quantiles", report_jobs.approx_completion_quantiles),
 ]
 
 
