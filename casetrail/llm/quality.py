@@ -93,19 +93,26 @@ def _shallow_tree(gradient: np.ndarray, weight: np.ndarray, smooth: float, depth
     return np.concatenate([_shallow_tree(gradient[s], weight[s], smooth, depth - 1) for s in (slice(0, cut), slice(cut, None))])
 
 
+def _side_gains(gradient: np.ndarray, weight: np.ndarray, smooth: float) -> np.ndarray:
+    """For each row of sums, what the best cut of its columns explains."""
+    left_g, left_w = np.cumsum(gradient, 1), np.cumsum(weight, 1)
+    right_g, right_w = left_g[:, -1:] - left_g, left_w[:, -1:] - left_w
+    return (left_g**2 / (left_w + smooth) + right_g**2 / (right_w + smooth)).max(1)
+
+
 def _pair_tree(gradient: np.ndarray, weight: np.ndarray, smooth: float) -> tuple[float, np.ndarray]:
-    """The best cut of one feature, then of the other on each side; the gain and each cell's value."""
+    """The cut of one feature that is best once the other is cut on each side; the gain and each cell's value."""
     best = (0.0, np.zeros_like(gradient))
     for axis in (0, 1):
         g, w = (gradient, weight) if axis == 0 else (gradient.T, weight.T)
-        _, cut = _best_cut(g.sum(1), w.sum(1), smooth)
-        value, gain = np.zeros_like(g), 0.0
-        for side in (slice(0, cut), slice(cut, None)):
-            row = _shallow_tree(g[side].sum(0), w[side].sum(0), smooth, 1)
-            value[side] = row
-            gain += float((row * g[side].sum(0)).sum())
-        if gain > best[0]:
-            best = (gain, value if axis == 0 else value.T)
+        upper_g, upper_w = np.cumsum(g, 0), np.cumsum(w, 0)
+        gains = _side_gains(upper_g, upper_w, smooth) + _side_gains(upper_g[-1] - upper_g, upper_w[-1] - upper_w, smooth)
+        cut = int(gains.argmax()) + 1
+        if gains.max() > best[0]:
+            value = np.zeros_like(g)
+            for side in (slice(0, cut), slice(cut, None)):
+                value[side] = _shallow_tree(g[side].sum(0), w[side].sum(0), smooth, 1)
+            best = (float(gains.max()), value if axis == 0 else value.T)
     return best
 
 
