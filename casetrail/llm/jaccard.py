@@ -31,7 +31,7 @@ SIGNATURE_WORDS = 16
 #: Stands for the several documents of a slice that have an n-gram in common.
 NOBODY = np.iinfo(np.int64).min
 #: Text bytes that are prepared at once; copies among them are sent once.
-SLICE_BYTES = 5 << 20
+SLICE_BYTES = 3 << 20
 
 _SETS = "doc_id bigint, print bigint, n bigint, grams array<bigint>"
 _SETS_ARROW = pa.schema([("doc_id", pa.int64()), ("print", pa.int64()), ("n", pa.int64()), ("grams", pa.list_(pa.int64()))])

@@ -22,8 +22,8 @@ from casetrail.llm.columns import with_batch_columns
 
 SPACE = "▁"
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Parts remembered by a task (about 150 MB); beyond that the memory starts anew.
-REMEMBERED_PARTS = 600_000
+#: Parts remembered by a task (about 60 MB); beyond that the memory starts anew.
+REMEMBERED_PARTS = 250_000
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 

@@ -32,7 +32,7 @@ CROWDED = 2048
 #: Segment bytes whose suffixes are sorted at once, or those of one anchor.
 SORTED_BYTES = 1 << 20
 #: Text bytes that are prepared at once; repeats among them are settled there.
-SLICE_BYTES = 5 << 20
+SLICE_BYTES = 3 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _ENTRY = np.dtype([("anchor", "<u4"), ("segment", "<u8")])
@@ -145,7 +145,7 @@ def _deal(length: int, buckets: int):
     return run
 
 
-def _settle(buckets: int):
+def _settle(buckets: int, crowded: int):
     """In one bucket: tell documents which segments an earlier one has too, and which must be compared."""
     def run(table: pa.Table) -> pa.Table:
         dealt = pc.less(table.column("home"), 0)
@@ -160,7 +160,7 @@ def _settle(buckets: int):
         kind = np.where(docs[owner] > least, COVERED, 0)
         own = np.flatnonzero(first)
         _, place, counts = np.unique(entries["anchor"][own], return_inverse=True, return_counts=True)
-        kind[own] = np.where(counts[place] > CROWDED, CROWD, np.where(counts[place] > 1, DIFFERENT, 0))
+        kind[own] = np.where(counts[place] > crowded, CROWD, np.where(counts[place] > 1, DIFFERENT, 0))
         rows = [(0, *row) for k in (COVERED, DIFFERENT, CROWD) for row in _rows_home(docs, k, owner[kind == k], entries["segment"][kind == k], buckets)]
         return pa.concat_tables([passed, pa.Table.from_batches([packed_batch(rows)])]) if rows else passed
 
@@ -293,7 +293,7 @@ def _compare(length: int):
     return run
 
 
-def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
+def find_repeats(documents: DataFrame, length: int = 50, crowded: int = CROWDED) -> DataFrame:
     """``documents`` with ``repeats``: the byte spans to remove from ``text``.
 
     A byte is removed if a string of ``length`` bytes that covers it, within its
@@ -301,11 +301,12 @@ def find_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     end) are maximal, in order and may part a character. Null, empty and shorter
     texts have none. ``doc_id`` tells documents apart: rows that share one, or
     have none, aren't compared with each other, and rows without one have no
-    spans. An input column ``repeats`` is replaced.
+    spans. An input column ``repeats`` is replaced. ``crowded`` only changes how
+    the work is spread, see CROWDED.
     """
     buckets = bucket_count(documents)
     marks = (documents.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(_deal(length, buckets), PACKED)
-             .groupBy("bucket").applyInArrow(_settle(buckets), PACKED)
+             .groupBy("bucket").applyInArrow(_settle(buckets, crowded), PACKED)
              .groupBy("home").applyInArrow(_gather, _MARKS))
     # Both joins are left joins over the same columns, so Spark can shuffle the texts once for both.
     spans = (documents.drop("repeats").join(marks.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "covered", "different", "crowd")

@@ -79,7 +79,8 @@ def test_suffix_order():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: data[i:])
 
 
-def test_repeated_text(spark, docs):
+@pytest.mark.parametrize("crowded", [2048, 1])
+def test_repeated_text(spark, docs, crowded):
     owner, want = {}, {}
     for i, text in sorted(_texts().items()):
         data = (text or "").encode()
@@ -88,7 +89,7 @@ def test_repeated_text(spark, docs):
             if owner.setdefault(data[k : k + 50], i) < i:
                 removed.update(range(k, k + 50))
         want[i] = removed
-    got = {r.doc_id: [(s.start, s.end) for s in r.repeats] for r in find_repeats(docs).collect()}
+    got = {r.doc_id: [(s.start, s.end) for s in r.repeats] for r in find_repeats(docs, crowded=crowded).collect()}
     assert {i: {b for a, e in spans for b in range(a, e)} for i, spans in got.items()} == want
     assert all(e < a for spans in got.values() for (_, e), (a, _) in zip(spans, spans[1:]))
     left = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
