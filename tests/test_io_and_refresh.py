@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casetrail.operators import history as hist
 from casetrail.params import RefreshParams
+from casetrail.operators.periods import month_window_bounds
 from casetrail.plans import history_jobs, io_jobs
 from casetrail.plans import refresh as jobs
 from casetrail.plans.standard import STANDARD_REFRESH
@@ -126,12 +127,14 @@ def test_backfill_and_replay(spark, sf001):
     t = Tables(spark, sf001)
     whole = rows_of(history_jobs.refresh_history(spark, sf001))
     store = SnapshotStore(spark, _tmp())
-    # A backfill stopped after three windows resumes where it stopped.
-    windows = jobs.backfill(t, store, RefreshParams(STANDARD_REFRESH.start, dt.date(2025, 4, 1), 0,
-                                                    STANDARD_REFRESH.workgroups))
-    assert len(windows) == 3
+    # A backfill that stopped after two windows resumes there; a later one reads them again.
+    for lo, hi in month_window_bounds(STANDARD_REFRESH.start, STANDARD_REFRESH.end)[:2]:
+        window = (max(lo, STANDARD_REFRESH.start), hi)
+        assert not jobs.refresh(t, store, STANDARD_REFRESH, window=window).reused
+    later = STANDARD_REFRESH.with_as_of(STANDARD_REFRESH.as_of + dt.timedelta(days=1))
+    assert not jobs.refresh(t, store, later, window=window).reused
     done = jobs.backfill(t, store, STANDARD_REFRESH)
-    assert [r.reused for r in done[:3]] == [True, True, True] and not done[3].reused
+    assert [r.reused for r in done[:3]] == [True, True, False]
     assert rows_of(store.read()) == whole
     # The last replayed run's fresh rows are all in the replayed history.
     replayed = set(rows_of(history_jobs.replay_scheduled_runs(spark, sf001)))
