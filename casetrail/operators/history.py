@@ -184,29 +184,36 @@ def latest_file(files: DataFrame) -> DataFrame:
 
 
 def merge_text(files: DataFrame, history_text: DataFrame) -> DataFrame:
-    """The latest download merged into the legacy text history, all text.
+    """The latest download merged into the legacy text history, all text; see
+    :func:`merge_text_rows`."""
+    return merge_text_rows(latest_file(files), history_text).select(*HISTORY_COLUMNS, "_fresh_rows", "_history_rows")
 
-    Fresh rows (latest file, in line order) are stacked over the history
-    (in line order); the first row of each key survives, keys compared as
-    text with one trailing ``.0`` removed. Adds ``_fresh_rows`` and
-    ``_history_rows`` per key for the run's counts.
+
+def merge_text_rows(fresh: DataFrame, history_text: DataFrame) -> DataFrame:
+    """The text rows ``fresh`` merged into the text history.
+
+    Fresh rows (in line order) are stacked over the history (in line order);
+    the first row of each key survives, keys compared as text with one
+    trailing ``.0`` removed. Columns that only the history has are kept, NULL
+    in fresh rows. Adds ``_place``, which sorts the rows as they were stacked,
+    and ``_fresh_rows`` and ``_history_rows`` per key for the run's counts.
     """
-    fresh = latest_file(files)
-    text_cols = HISTORY_COLUMNS
+    text_cols = HISTORY_COLUMNS + [c for c in history_text.columns if c not in {*HISTORY_COLUMNS, "line_no"}]
 
     def part(df, src):
-        cols = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in text_cols]
-        return df.select(*cols, F.lit(src).alias("_src"), F.col("line_no").alias("_line"),
+        cols = [F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c) for c in text_cols]
+        return df.select(F.struct(*cols).alias("_values"), F.struct(F.lit(src).alias("src"), "line_no").alias("_at"),
                          legacy_key_text("step_id").alias("_k_step"),
                          legacy_key_text("workflow_id").alias("_k_wf"))
 
     stacked = part(fresh, 0).unionByName(part(history_text, 1))
     grouped = stacked.groupBy("_k_step", "_k_wf").agg(
-        F.min_by(F.struct(*[F.col(c) for c in text_cols]), F.struct("_src", "_line")).alias("_row"),
-        F.count_if(F.col("_src") == 0).alias("_fresh_rows"),
-        F.count_if(F.col("_src") == 1).alias("_history_rows"),
+        F.min_by("_values", "_at").alias("_row"),
+        F.min("_at").alias("_place"),
+        F.count_if(F.col("_at.src") == 0).alias("_fresh_rows"),
+        F.count_if(F.col("_at.src") == 1).alias("_history_rows"),
     )
-    return grouped.select(*[F.col(f"_row.{c}").alias(c) for c in text_cols], "_fresh_rows", "_history_rows")
+    return grouped.select("_row.*", "_place", "_fresh_rows", "_history_rows")
 
 
 def diff(fresh: DataFrame, history: DataFrame, key: Sequence[str] = HISTORY_KEY,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,19 @@ from casetrail.session import fresh_dir
 from casetrail.sources import csv_files, landing
 from casetrail.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+
+def _export(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as one CSV file, log their number and return them. They
+    are computed once, into a staged table that feeds both."""
+    spark = rows.sparkSession
+    staged = fresh_dir(spark, "staged_exports")
+    rows.write.parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged)
+    log.info("%d rows written to %s", csv_files.write_csv_file(rows, path), path)
+    return rows
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every value as text: integers in decimal, timestamps to the second,
@@ -37,16 +52,14 @@ def export_extract_csv(spark: SparkSession, tables_dir: str, params=STANDARD_EXT
     """Write the cleaned extract as the one-file download; return its rows as text."""
     rows = sanitize(monthly_extract(spark, tables_dir, params), as_text=True)
     target = path or f"{fresh_dir(spark, 'downloads')}/extract.csv"
-    csv_files.write_csv_file(rows, target)
-    return rows
+    return _export(rows, target)
 
 
 def export_history_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the typed history as the legacy one-file CSV; return its rows as text."""
     rows = as_text(hist.migrate(jobs.legacy_history(Tables(spark, tables_dir))))
     target = path or f"{fresh_dir(spark, 'exports')}/history.csv"
-    csv_files.write_csv_file(rows, target)
-    return rows
+    return _export(rows, target)
 
 
 def csv_round_trip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrail.sources.fs import hadoop_path
+from casetrail.sources.fs import hadoop_path, replace_file
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -57,17 +57,19 @@ def write_csv_dir(df: DataFrame, path: str) -> None:
 
 
 def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
-                   order_by: list[str] | None = None, columns: list[str] | None = None) -> int:
+                   order_by: list[str] | None = None, columns: list[str] | None = None, replace: bool = False) -> int:
     """``df`` as one CSV file at ``path``; returns the number of rows written.
 
     With ``order_by`` the rows are written in that order (sorted inside the
     single write task); ``columns`` picks the columns written, so an ordering
     column need not appear in the file. The file appears under its final name
-    only when complete; an existing file is never replaced.
+    only when complete. An existing file raises, unless ``replace`` is set: then
+    it stays until the new one is complete, and its content is kept beside it
+    under a name ending in ``.old``.
     """
     spark = df.sparkSession
     final, fs = hadoop_path(spark, path)
-    if fs.exists(final):
+    if fs.exists(final) and not replace:
         raise FileExistsError(path)
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     obs = Observation("csv_rows")
@@ -83,7 +85,11 @@ def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UT
         parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-        if not fs.rename(parts[0], final):
+        if fs.exists(final):
+            if not replace:
+                raise FileExistsError(path)
+            replace_file(spark, parts[0].toString(), path, f"{path}.{uuid.uuid4().hex[:12]}.old")
+        elif not fs.rename(parts[0], final):
             raise RuntimeError(f"could not publish {path}")
     finally:
         # The staging folder was made by this call; nothing else lives there.
@@ -102,3 +108,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
 def read_csv_text(spark: SparkSession, path: str, columns, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """A CSV read with every column as text."""
     return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]), sep, encoding)
+
+
+def read_csv_lines(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """One CSV file as text under its own header, with ``line_no`` in file order.
+
+    A file with quoted line breaks can't be split, so one task reads it and
+    the ids it hands out follow the lines.
+    """
+    options = {**READ_OPTIONS, "sep": sep, "encoding": encoding}
+    header = spark.read.options(**options).csv(path).columns
+    return read_csv_text(spark, path, header, sep, encoding).select(
+        F.monotonically_increasing_id().alias("line_no"), *[F.col(f"`{c}`") for c in header])

@@ -18,9 +18,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty if it is missing)."""
-    p, fs = hadoop_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+def replace_file(spark: SparkSession, new: str, target: str, backup: str) -> None:
+    """Put the file ``new`` in the place of the file ``target`` in one step,
+    after copying the old content to ``backup``.
+
+    Readers see the old file or the new one. That needs a file system that
+    renames atomically, such as HDFS or a local disk.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source, _ = hadoop_path(spark, new)
+    final, fs = hadoop_path(spark, target)
+    kept, _ = hadoop_path(spark, backup)
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(fs, final, fs, kept, False, conf):
+        raise RuntimeError(f"could not copy {target} to {backup}")
+    rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(source), fs.makeQualified(final), options)
