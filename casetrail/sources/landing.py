@@ -13,6 +13,7 @@ landing whole and a failed slice fails the job before anything is published.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +65,19 @@ def read_steps_sliced(steps: DataFrame, start: dt.date, end: dt.date) -> DataFra
 
 def land(spark: SparkSession, root: str, steps: DataFrame, cases: DataFrame, statuses: DataFrame,
          reasons: DataFrame, run_key: str) -> dict[str, DataFrame]:
-    """Publish each table under ``root/<table>`` and return the landed tables."""
-    landed = {}
+    """Publish the four tables together under ``root`` and return them.
+
+    One manifest entry names the folder that holds all of them, so a stop in
+    between never leaves new tables beside old ones.
+    """
     tables = {"steps": (steps, STEP_SCHEMA), "cases": (cases, CASE_SCHEMA), "statuses": (statuses, STATUS_SCHEMA),
               "reasons": (reasons, REASON_SCHEMA)}
-    staged = {}
+    store = SnapshotStore(spark, root)
+    folder = f"{store.root}/snapshots/{uuid.uuid4().hex}"
     for name, (df, schema) in tables.items():
-        store = SnapshotStore(spark, f"{root.rstrip('/')}/{name}")
         typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        staged[name] = (store, store.stage(typed))
-    for name, (store, path) in staged.items():
-        snap = store.commit(path, run_key=run_key, label=name)
-        landed[name] = store.read(snap)
+        typed.write.parquet(f"{folder}/{name}")
+    landed = {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+    rows = {name: df.count() for name, df in landed.items()}
+    store.commit(folder, run_key=run_key, label="tables", stats=rows, rows=sum(rows.values()))
     return landed
