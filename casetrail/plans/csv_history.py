@@ -36,7 +36,7 @@ def refresh_csv_file(spark: SparkSession, export: DataFrame, path: str) -> CsvRe
 
     A fresh row replaces the old rows of its key; other keys keep their first
     line as it was spelled. Without a file this is a first load. An empty
-    export leaves one row per key. The old content stays beside the file under
+    export leaves one row per key; without old rows either, nothing is written. The old content stays beside the file under
     a name ending in ``.old``. A file that lacks history columns raises.
     """
     download = f"{fresh_dir(spark, 'downloads')}/extract.csv"
@@ -51,6 +51,8 @@ def refresh_csv_file(spark: SparkSession, export: DataFrame, path: str) -> CsvRe
         else:
             text = [T.StructField(c, T.StringType()) for c in HISTORY_COLUMNS]
             old = spark.createDataFrame([], T.StructType([T.StructField("line_no", T.LongType(), False), *text]))
+        if not downloaded and old.isEmpty():
+            return CsvRefresh(0, 0, 0, 0)
         counts = Observation("csv_refresh")
         merged = hist.merge_text_rows(fresh, old).observe(counts, *hist.audit_metrics())
         columns = [c for c in old.columns if c != "line_no"]

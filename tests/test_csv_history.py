@@ -80,3 +80,10 @@ def test_missing_file_is_a_first_load(spark, sf0001):
     assert run.removed == 0 and run.kept == run.downloaded == fresh.count() > 0
     blank_as_null = fresh.select(*[F.nullif(c, F.lit("")).alias(c) for c in fresh.columns])
     assert rows_of(read_csv_text(spark, path, HISTORY_COLUMNS), EXTRACT_COLUMNS) == rows_of(blank_as_null)
+
+
+def test_nothing_to_merge_writes_nothing(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="casetrail-test-"), "history.csv")
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in EXTRACT_COLUMNS))
+    run = refresh_csv_file(spark, empty, path)
+    assert (run.downloaded, run.kept) == (0, 0) and not os.path.exists(path)
