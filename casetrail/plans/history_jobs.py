@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.timestamps import month_of, ntz_literal
 from casetrail.operators import history as hist
-from casetrail.operators import reports
+from casetrail.operators import reports, row_versions
 from casetrail.plans import refresh as jobs
 from casetrail.plans.standard import QUARTERLY_AS_OF, STANDARD_REFRESH
 from casetrail.schema import HISTORY_COLUMNS, HISTORY_KEY
@@ -88,6 +88,16 @@ def upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.upsert_files(hist.type_legacy(t.extract_files), jobs.legacy_history(t))
 
 
+def extract_row_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each downloaded extract row, so that an earlier report can be reproduced."""
+    return row_versions.row_versions(hist.type_legacy(Tables(spark, tables_dir).extract_files))
+
+
+def changes_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often downloaded rows still change, by age: the ground for choosing the hold-back."""
+    return row_versions.changes_by_age(hist.type_legacy(Tables(spark, tables_dir).extract_files))
+
+
 def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest download into the legacy text history, publish the
     result with its row counts, and read it back, as text."""

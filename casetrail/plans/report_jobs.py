@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from casetrail.operators import estimates, models, quality, reports
+from casetrail.operators import estimates, flow, models, quality, reports
 from casetrail.plans.extract_jobs import monthly_extract
-from casetrail.plans.standard import STANDARD_EXTRACT
+from casetrail.plans.standard import STANDARD_EXTRACT, TREND_MONTHS
 from casetrail.session import fresh_dir
 from casetrail.sources.tables import Tables
 
@@ -55,6 +55,17 @@ def case_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.case_activity(t.steps, t.cases)
 
 
+def backlog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open and overdue steps per workgroup at each month end."""
+    t = Tables(spark, tables_dir)
+    return flow.backlog_trend(t.steps, t.cases, *TREND_MONTHS)
+
+
+def event_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which event follows which within workflows, and after how long."""
+    return flow.event_transitions(Tables(spark, tables_dir).steps)
+
+
 # -- data quality ---------------------------------------------------------
 
 def validate_steps(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:

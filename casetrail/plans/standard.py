@@ -26,3 +26,6 @@ STANDARD_EXTRACT: ExtractParams = STANDARD_REFRESH.extract_params()
 
 # Quarterly as-of dates of the scheduled refreshes replayed in order.
 QUARTERLY_AS_OF = (dt.date(2025, 4, 20), dt.date(2025, 7, 20), dt.date(2025, 10, 20), dt.date(2026, 1, 20))
+
+# First and last month of the backlog trend.
+TREND_MONTHS = (dt.date(2025, 1, 1), dt.date(2025, 12, 1))
