@@ -30,6 +30,8 @@ from casetrail.params import ExtractParams
 from casetrail.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA, STEP_COLUMNS
 
 GROUP_KEY = ["month", "case_id", "workflow_id"]
+#: Parts over which the sub-steps of one group are spread to find out whether it has a principal step.
+DROPPED_SPREAD = 16
 PERSON_COLUMNS = ["assignee_id", "requester_id", "requested_id", "completed_by"]
 SUB_BOUND_COLUMNS = ["created_at", "clock_start_at", "due_at"]
 P_COLUMNS = [
@@ -279,23 +281,24 @@ def orphan_substep_months(scoped: DataFrame, params: ExtractParams) -> DataFrame
 def dropped_steps(scoped: DataFrame, params: ExtractParams) -> DataFrame:
     """Scoped steps that feed no extract row, with the reason.
 
-    Group-level facts come from the hash-aggregated group statistics joined
-    back on the group key (adaptive execution splits a hot group on the step
-    side), never from a window over a whole group.
+    Nothing gathers a busy workflow in one task: principal steps are compared
+    with the first ones by their own id, and sub-steps meet the groups without
+    a principal step in ``DROPPED_SPREAD`` parts per group.
     """
-    sub = is_sub_step("event_code", params.sub_codes, params.code_match)
-    stats = workflow_group_stats(scoped, params).select(*GROUP_KEY, "first_principal_id")
-    steps = scoped.select("step_id", "case_id", "workflow_id", "month", "event_code",
-                          sub.alias("_sub"))
-    joined = steps.join(stats, GROUP_KEY, "left")
-    reason = (
-        F.when(F.col("event_code").isNull(), F.lit("null_code"))
-        .when(F.col("_sub") & F.col("workflow_id").isNull(), F.lit("standalone_sub"))
-        .when(F.col("_sub") & F.col("first_principal_id").isNull(), F.lit("no_principal_in_month"))
-        .when(~F.col("_sub") & F.col("workflow_id").isNotNull()
-              & (F.col("step_id") != F.col("first_principal_id")), F.lit("not_first_principal"))
-    )
-    return (
-        joined.select("step_id", "case_id", "workflow_id", "month", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    sub, in_workflow = is_sub_step("event_code", params.sub_codes, params.code_match), F.col("workflow_id").isNotNull()
+    columns = ["step_id", "case_id", "workflow_id", "month"]
+    firsts = workflow_group_stats(scoped, params).select(*GROUP_KEY, "first_principal_id")
+
+    alone = F.when(F.col("event_code").isNull(), F.lit("null_code")).when(sub & ~in_workflow, F.lit("standalone_sub"))
+    unused = scoped.select(*columns, alone.alias("reason")).where(F.col("reason").isNotNull())
+
+    used = firsts.where(F.col("first_principal_id").isNotNull()).select(F.col("first_principal_id").alias("step_id"))
+    later = scoped.where(~sub & in_workflow).select(*columns).join(used, "step_id", "left_anti")
+
+    parts = F.sequence(F.lit(0), F.lit(DROPPED_SPREAD - 1))
+    lost = firsts.where(F.col("first_principal_id").isNull()).select(*GROUP_KEY, F.explode(parts).alias("_part"))
+    part = F.pmod(F.hash("step_id"), F.lit(DROPPED_SPREAD)).alias("_part")
+    orphans = scoped.where(sub & in_workflow).select(*columns, part).join(lost, [*GROUP_KEY, "_part"], "left_semi")
+
+    return (unused.unionByName(later.select(*columns, F.lit("not_first_principal").alias("reason")))
+            .unionByName(orphans.select(*columns, F.lit("no_principal_in_month").alias("reason"))))
