@@ -110,11 +110,10 @@ class PassageAutomaton:
                         found.update(items)
                     up = self.link[up]
             if hit:
-                if spans and spans[-1][1] >= at - hit:
-                    spans[-1][0] = min(spans[-1][0], at - hit)
-                    spans[-1][1] = at
-                else:
-                    spans.append([at - hit, at])
+                first = at - hit
+                while spans and spans[-1][1] >= first:  # a long hit can reach back over several short ones
+                    first = min(first, spans.pop()[0])
+                spans.append([first, at])
 
     def scan(self, words: Words) -> list[tuple[list[list[int]], list[int]]]:
         """For each text its hit spans (first word, end word), merged, and the items found."""

@@ -124,6 +124,7 @@ def test_benchmark_passages(spark, docs, limit):
                     found |= own
         assert got[i].n_words == len(words)
         assert {w for s in got[i].hits for w in range(s.first_word, s.end_word)} == hit, i
+        assert all(a.end_word < b.first_word for a, b in zip(got[i].hits, got[i].hits[1:]))
         assert got[i].items == sorted(found)
         assert all((text.encode()[s.start : s.end]).decode().lower().split() == words[s.first_word : s.end_word] for s in got[i].hits)
     cleaned = remove_passages(docs, benchmark)
@@ -132,6 +133,15 @@ def test_benchmark_passages(spark, docs, limit):
     assert find_passages(docs, benchmark.limit(0)).where("size(hits) > 0").count() == 0
 
 
+def test_short_items_inside_a_passage_join_its_span(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, f"Before it {passage} and then come many more words of its own after it")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, passage), (2, "three"), (3, "six")], "item_id int, text string")
+    found = find_passages(docs, benchmark).head()
+    assert [(s.first_word, s.end_word) for s in found.hits] == [(2, 12)] and found.items == [1, 2, 3]
+    assert remove_passages(docs, benchmark).head().text == "Before it  and then come many more words of its own after it"
+
+
 def test_search_equals_scoring_everything(spark, docs):
     texts = {i: Counter((t or "").lower().split()) for i, t in _texts().items()}
     mean = sum(c.total() for c in texts.values()) / len(texts)
