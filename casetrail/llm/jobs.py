@@ -80,11 +80,11 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of every document's piece ids and of the text they decode to."""
-    encoded = encode_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file(), decoded=True)
+    """Digests of every document's piece ids and of the text they decode to, and the bytes behind each piece."""
+    encoded = encode_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_file(), spans=True, decoded=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "piece_spans")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,12 +11,14 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from casetrail.llm.columns import with_batch_columns
 
@@ -103,6 +105,10 @@ class PieceModel:
         self.rank = {p: -scores[i] for p, i in self.ids.items()}
         self.bytes = {int(p[1:-1], 16): i for i, (p, k) in enumerate(zip(self.pieces, self.kinds)) if k == BYTE}
         self.byte_values = {i: b for b, i in self.bytes.items()}
+        #: Characters that each piece stands for, and how many it moves on: the bytes of one character share it.
+        self.covers = np.array([len(p) if k == NORMAL else int(k != CONTROL) for p, k in zip(self.pieces, self.kinds)])
+        self.moves = self.covers.copy()
+        self.moves[[i for b, i in self.bytes.items() if b & 0xC0 == 0x80]] = 0
         self.unknown, self.end = self.kinds.index(UNKNOWN), self.pieces.index("</s>")
         self.surface = [p.replace(SPACE, " ") if k == NORMAL else "" for p, k in zip(self.pieces, self.kinds)]
         self.surface[self.unknown] = " ⁇ "
@@ -171,11 +177,12 @@ class PieceModel:
                 ids.append(self.unknown)
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text, with the end id."""
+    def encode(self, text: str) -> tuple[list[int], np.ndarray | None]:
+        """The ids of a text, with the end id, and the alignment that :meth:`normalize` gives."""
         ids: list[int] = []
         known = self._known
-        for part in _PARTS.findall(self.normalize(text)[0]):
+        normal, source = self.normalize(text)
+        for part in _PARTS.findall(normal):
             found = known.get(part)
             if found is None:
                 if len(known) >= REMEMBERED_PARTS:
@@ -185,30 +192,21 @@ class PieceModel:
                     known[part] = found
             ids += found
         ids.append(self.end)
-        return ids
+        return ids, source
 
-    def spans(self, text: str, ids: list[int]) -> list[tuple[int, int]]:
-        """The bytes of ``text`` (start, end) that each of its ids stands for; none for the end id."""
-        normal, source = self.normalize(text)
-        size = len(text.encode())
+    def spans(self, text: str, ids: np.ndarray, source: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """The first byte of ``text`` that each of its ids stands for, and the byte after the last; none for the end id.
+
+        ``source`` is the alignment that came with the ids.
+        """
         if source is None:
             starts = _starts(text)
-            source = np.concatenate((starts[:1], starts)) if self.prefix and text else starts
-        source = np.append(source, size)
-        if self.prefix and normal:
-            source[0] = 0
-        spans, at, open_bytes = [], 0, 0
-        for i in ids:
-            if i in self.byte_values:  # the bytes of one character share its span
-                open_bytes = open_bytes or len(normal[at].encode())
-                spans.append((int(source[at]), int(source[at + 1])))
-                open_bytes -= 1
-                at += open_bytes == 0
-            else:
-                width = 0 if self.kinds[i] == CONTROL else 1 if i == self.unknown else len(self.pieces[i])
-                spans.append((int(source[at]), int(source[at + width])))
-                at += width
-        return spans
+            source = np.concatenate((starts[:1], starts)) if self.prefix else starts
+        if self.prefix:
+            source[:1] = 0
+        source = np.append(source, len(text.encode()))
+        ends = np.cumsum(self.moves[ids])
+        return source[ends - self.covers[ids]], source[ends]
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids; bytes that aren't UTF-8 become U+FFFD."""
@@ -263,12 +261,15 @@ def encode_documents(documents: DataFrame, model_file: str, spans: bool = False,
     def encode(part: pa.RecordBatch) -> list:
         model = _model(name)
         texts = [t or "" for t in part.column("text").to_pylist()]
-        ids = [model.encode(t) for t in texts]
+        ids, sources = zip(*map(model.encode, texts))
         lengths = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter((i for own in ids for i in own), np.int32, lengths[-1])
-        made: list = [pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(flat))]
+        offsets = pa.array(lengths, pa.int32())
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths[-1])
+        made: list = [pa.ListArray.from_arrays(offsets, pa.array(flat))]
         if spans:
-            made.append([[{"start": a, "end": b} for a, b in model.spans(t, i)] for t, i in zip(texts, ids)])
+            found = [model.spans(t, flat[a:b], s) for t, a, b, s in zip(texts, lengths, lengths[1:], sources)]
+            pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], fields=list(to_arrow_type(span)))
+            made.append(pa.ListArray.from_arrays(offsets, pairs))
         if decoded:
             made.append([model.decode(i) for i in ids])
         return made

@@ -42,8 +42,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Turn each text into token ids."""
-    return encode_documents(docs, tokenizer_file())
+    """Turn each text into token ids, with the bytes of the text behind each."""
+    return encode_documents(docs, tokenizer_file(), spans=True)
 
 
 STAGES = [

@@ -7,7 +7,8 @@ import random
 import numpy as np
 import sentencepiece
 
-from casetrail.llm.jobs import quality_scores, tokenizer_file
+import corpus_pipeline
+from casetrail.llm.jobs import quality_scores, token_ids, tokenizer_file
 from casetrail.llm.pieces import CharacterMap, PieceModel, encode_documents
 from casetrail.llm.quality import fit_additive_model, score_quality, train_quality_model
 
@@ -54,6 +55,21 @@ def test_encoding_equals_the_library(spark):
         assert at == len(text.encode())
 
 
+def test_every_document_gets_its_piece_spans(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file())
+    spans = {r.doc_id: r.piece_spans for r in token_ids(spark, sf0001).collect()}
+    encoded = corpus_pipeline.encode_texts(spark, docs, sf0001).collect()
+    assert len(encoded) == len(spans) > 0
+    for r in encoded:
+        assert r.piece_spans == spans[r.doc_id] and len(r.piece_spans) == len(r.ids)
+        data = (r.text or "").encode()
+        for n, (i, span) in enumerate(zip(r.ids, r.piece_spans)):
+            if not library.is_byte(i) and not library.is_control(i):
+                piece = library.id_to_piece(i).replace("▁", " ")
+                assert data[span.start : span.end].decode() == (piece[1:] if n == 0 else piece)
+
+
 def test_character_map_takes_the_longest_prefix():
     # A trie made by hand for "A" -> "a" and "AB" -> "x": unit = offset << 10 | has_leaf << 8 | label.
     units = [0] * 512
