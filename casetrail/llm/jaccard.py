@@ -46,13 +46,14 @@ def _deal(size: int, buckets: int):
                 order = np.argsort(docs, kind="stable")
                 docs, part = docs[order], part.take(pa.array(order))
                 grams, first = shingles(split_words(*text_buffer(part.column("text")), SPACE_SEPARATORS), size)
-                grams &= HASH_MASK
                 sets = [np.unique(grams[a:b]) for a, b in zip(first, first[1:])]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 prints = np.array([np.bitwise_xor.reduce(mix(s)) if len(s) else 0 for s in sets], np.uint64)
+                # Sizes and prints stand for the whole hashes; only what is sent is cut.
+                sets = [np.unique(s & HASH_MASK) for s in sets]
                 _, leaders = np.unique(prints, return_index=True)
                 held = np.zeros(len(docs), np.int64)
-                held[leaders] = sizes[leaders]
+                held[leaders] = [len(sets[i]) for i in leaders]
                 owner = np.repeat(np.arange(len(docs)), held)
                 grams = np.concatenate([sets[i] for i in np.flatnonzero(held)] or [np.empty(0, np.uint64)])
                 # An n-gram of several sets here is known to be shared: one entry tells the others.

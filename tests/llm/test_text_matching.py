@@ -7,8 +7,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from casetrail.llm import jaccard
+from casetrail.llm.buckets import unpack
 from casetrail.llm.components import components
 from casetrail.llm.decontaminate import find_passages, remove_passages
 from casetrail.llm.jaccard import keep_one_per_class, similarity_classes
@@ -64,6 +68,15 @@ def test_similarity_classes(spark, docs, tile):
         assert similarity_classes(docs.limit(0)).count() == 0
 
 
+def test_set_sizes_do_not_depend_on_the_hash_bits_that_are_sent(monkeypatch):
+    monkeypatch.setattr(jaccard, "HASH_MASK", np.uint64(15))  # so few bits that n-grams of one text fall together
+    words = [str(n) for n in range(104)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": [" ".join(words), " ".join(words[:54])]})
+    dealt = pa.Table.from_batches(jaccard._deal(5, 1)(iter([batch])))
+    docs, _, sizes, _, _ = unpack(dealt.filter(pc.greater_equal(dealt.column("home"), 0)), np.uint64)
+    assert dict(zip(docs.tolist(), sizes.tolist())) == {1: 100, 2: 50}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (7, 3), (200, 201)], "a bigint, b bigint")
     assert {tuple(r) for r in components(edges).collect()} == {(i, 0) for i in range(1, 41)} | {(201, 200)}
