@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrail.llm.collocations import mine_phrases
 from casetrail.llm.decontaminate import find_passages
 from casetrail.llm.jaccard import similarity_classes
 from casetrail.llm.licenses import summarize_licenses
@@ -15,8 +16,10 @@ from casetrail.llm.quality import score_quality, train_quality_model
 from casetrail.llm.repeats import find_repeats
 from casetrail.llm.search import search
 from casetrail.llm.sharding import shard
+from casetrail.llm.simhash import fingerprint_classes
 from casetrail.llm.spans import with_kept_bytes
 from casetrail.llm.urls import judge_urls
+from casetrail.llm.whitening import whitened_components
 
 #: Host suffix, path prefix and verdict of the crawl's URL rules.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -91,3 +94,19 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches in the whole corpus for every hundredth document's text."""
     documents = _table(spark, tables_dir, "documents")
     return search(documents, documents.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def fingerprint_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and class of near duplicates."""
+    return fingerprint_classes(_table(spark, tables_dir, "documents"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components; a deviation beyond 64 bits is only in ``exact_deviation``."""
+    rows = whitened_components(_table(spark, tables_dir, "embeddings"), "vec_id")
+    return rows.withColumns({"exact_deviation": F.col("deviation"), "deviation": F.col("deviation").try_cast("bigint")})
