@@ -15,8 +15,8 @@ import gc
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from casetrail.llm.buckets import bucket_count
 from casetrail.llm.wordblocks import word_blocks
+from casetrail.llm.wordhash import mix
 
 #: Windows in the first container at which it bursts, and in the whole trie at which subtrees are spilled.
 BURST, FULL = 100_000, 400_000
@@ -32,9 +33,9 @@ CHILDREN = 256
 
 #: Lower case for A-Z, and one line for each piece between punctuation marks or line breaks.
 PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-_RUN = pa.schema([("head", pa.string()), ("tail", pa.string()), ("n", pa.int64())])
-_RUNS = "part int, lang string, run binary"
-_RUNS_ARROW = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("run", pa.binary())])
+_RUN = pa.schema([("head", pa.binary()), ("tail", pa.binary()), ("n", pa.int64())])
+_DEALT = "part int, lang string, run binary"
+_DEALT_ARROW = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("run", pa.binary())])
 
 
 class PhraseTrie:
@@ -61,7 +62,7 @@ class PhraseTrie:
             self.children[window[0]][window] = self.rest.pop(window)
 
     def take(self, limit: int) -> list[tuple[tuple, int]]:
-        """Remove the largest subtrees until ``limit`` windows are left; returns their windows in order."""
+        """Remove the largest subtrees until ``limit`` windows are left; returns their windows."""
         held = len(self.rest) + sum(map(len, self.children.values()))
         taken: list[tuple[tuple, int]] = []
         for word in sorted(self.children, key=lambda w: -len(self.children[w])):
@@ -72,40 +73,50 @@ class PhraseTrie:
             taken += self.rest.items()
             self.rest = defaultdict(int)
         self.held = held - len(taken)
-        taken.sort()
         return taken
 
 
-def _run(windows: list[tuple[tuple, int]], lang: str | None, parts: int, longest: int) -> Iterator[tuple]:
+def _place(words: pa.Table, parts: int) -> np.ndarray:
+    """The prefix partition of each row's words."""
+    place = np.zeros(len(words), np.uint64)
+    for column in words.columns:
+        coded = column.combine_chunks().dictionary_encode()
+        hashes = np.array([zlib.crc32(word) for word in coded.dictionary.to_pylist()], np.uint64)
+        place = mix(place + hashes[np.asarray(coded.indices)])
+    return (place % np.uint64(parts)).astype(np.int32)
+
+
+def _runs(windows: list[tuple[tuple, int]], parts: int, longest: int) -> Iterator[tuple[int, bytes]]:
     """One sorted run for each prefix partition: windows, and the sums of their short prefixes."""
-    runs: dict[int, tuple[list, list, list]] = defaultdict(lambda: ([], [], []))
-
-    def deal(head: bytes, tail: bytes, n: int) -> None:
-        for column, value in zip(runs[zlib.crc32(head) % parts], (head, tail, n)):
-            column.append(value)
-
-    for size in range(1, longest - 1):
-        for prefix, own in groupby(windows, key=lambda w: w[0][:size]):
-            if prefix[-1]:
-                deal(b" ".join(prefix), b"", sum(n for _, n in own))
-    for window, n in windows:
-        if window[-2]:
-            deal(b" ".join(window[:-1]), window[-1], n)
-    for part, columns in runs.items():
-        batch = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RUN)], schema=_RUN)
+    names = [f"w{k}" for k in range(longest)]
+    table = pa.table([pa.array(c, pa.binary()) for c in zip(*[w for w, _ in windows])] + [pa.array([n for _, n in windows], pa.int64())], names=[*names, "n"])
+    dealt = []
+    for size in range(1, longest):
+        short, own = size < longest - 1, table
+        if short:
+            own = table.group_by(names[:size]).aggregate([("n", "sum")]).rename_columns([*names[:size], "n"])
+        own = own.filter(pc.not_equal(own.column(names[size - 1]), b""))
+        head = pc.binary_join_element_wise(*[own.column(c) for c in names[:size]], b" ")
+        tail = pa.repeat(pa.scalar(b""), len(own)) if short else own.column(names[-1])
+        dealt.append(pa.table({"part": _place(own.select(names[:size]), parts), "head": head, "tail": tail, "n": own.column("n")}))
+    run = pa.concat_tables(dealt).sort_by([("part", "ascending"), ("head", "ascending")])
+    places = np.asarray(run.column("part"))
+    starts = np.flatnonzero(np.diff(places, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(run)]):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, _RUN, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_batch(batch)
-        yield part, lang, sink.getvalue().to_pybytes()
+            out.write_table(run.slice(start, end - start).select(_RUN.names).combine_chunks())
+        yield int(places[start]), sink.getvalue().to_pybytes()
 
 
 def _count(longest: int, parts: int):
     """Count the windows of a task's documents and spill them as runs."""
     def spill(tries: dict[str, PhraseTrie], limit: int) -> Iterator[pa.RecordBatch]:
         for lang, trie in tries.items():
-            rows = list(_run(trie.take(limit), lang, parts, longest))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RUNS_ARROW)], schema=_RUNS_ARROW)
+            windows = trie.take(limit)
+            if windows:
+                rows = [(part, lang, run) for part, run in _runs(windows, parts, longest)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _DEALT_ARROW)], schema=_DEALT_ARROW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
@@ -146,6 +157,7 @@ def _merge(least: int):
             if size > len(merged) or place == len(runs):
                 merged = pa.concat_tables([merged, *waiting]).group_by(["head", "tail"]).aggregate([("n", "sum")]).rename_columns(_RUN.names)
                 waiting, size = [], 0
+        merged = merged.cast(pa.schema([("head", pa.string()), ("tail", pa.string()), ("n", pa.int64())]))
         heads = merged.group_by("head").aggregate([("n", "sum")]).rename_columns(["phrase", "n"])
         words = heads.filter(pc.invert(pc.match_substring(heads.column("phrase"), " ")))
         whole = merged.filter(pc.and_(pc.greater_equal(merged.column("n"), least), pc.not_equal(merged.column("tail"), "")))
@@ -165,7 +177,7 @@ def count_phrases(documents: DataFrame, longest: int = 4, least: int = 30) -> Da
     phrase has the number of all words. ``longest`` is 3 or more.
     """
     parts = bucket_count(documents)
-    return (documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_count(longest, parts), _RUNS)
+    return (documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_count(longest, parts), _DEALT)
             .groupBy("part", "lang").applyInArrow(_merge(least), "lang string, phrase string, n bigint")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
