@@ -12,7 +12,6 @@ windows that begin with it, so one entry per word counts phrases of all lengths.
 from __future__ import annotations
 
 import gc
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -33,6 +32,7 @@ CHILDREN = 256
 
 #: Lower case for A-Z, and one line for each piece between punctuation marks or line breaks.
 PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
+_BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 _RUN = pa.schema([("head", pa.binary()), ("tail", pa.binary()), ("n", pa.int64())])
 _DEALT = "part int, lang string, run binary"
 _DEALT_ARROW = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("run", pa.binary())])
@@ -76,14 +76,12 @@ class PhraseTrie:
         return taken
 
 
-def _place(words: pa.Table, parts: int) -> np.ndarray:
-    """The prefix partition of each row's words."""
-    place = np.zeros(len(words), np.uint64)
-    for column in words.columns:
-        coded = column.combine_chunks().dictionary_encode()
-        hashes = np.array([zlib.crc32(word) for word in coded.dictionary.to_pylist()], np.uint64)
-        place = mix(place + hashes[np.asarray(coded.indices)])
-    return (place % np.uint64(parts)).astype(np.int32)
+def _place(heads: pa.Array, parts: int) -> np.ndarray:
+    """The prefix partition of each head, from its bytes in any order."""
+    _, offsets, data = heads.buffers()
+    ends = np.frombuffer(offsets, np.int32)[heads.offset : heads.offset + len(heads) + 1]
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_HASHES[np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]], dtype=np.uint64)))
+    return (mix(np.diff(sums[ends - ends[0]])) % np.uint64(parts)).astype(np.int32)
 
 
 def _runs(windows: list[tuple[tuple, int]], parts: int, longest: int) -> Iterator[tuple[int, bytes]]:
@@ -97,8 +95,9 @@ def _runs(windows: list[tuple[tuple, int]], parts: int, longest: int) -> Iterato
             own = table.group_by(names[:size]).aggregate([("n", "sum")]).rename_columns([*names[:size], "n"])
         own = own.filter(pc.not_equal(own.column(names[size - 1]), b""))
         head = pc.binary_join_element_wise(*[own.column(c) for c in names[:size]], b" ")
+        head = pa.concat_arrays(head.chunks) if head.num_chunks else pa.array([], pa.binary())
         tail = pa.repeat(pa.scalar(b""), len(own)) if short else own.column(names[-1])
-        dealt.append(pa.table({"part": _place(own.select(names[:size]), parts), "head": head, "tail": tail, "n": own.column("n")}))
+        dealt.append(pa.table({"part": _place(head, parts) if len(head) else pa.array([], pa.int32()), "head": head, "tail": tail, "n": own.column("n")}))
     run = pa.concat_tables(dealt).sort_by([("part", "ascending"), ("head", "ascending")])
     places = np.asarray(run.column("part"))
     starts = np.flatnonzero(np.diff(places, prepend=-1))
