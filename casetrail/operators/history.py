@@ -80,9 +80,15 @@ def migrate(typed_history: DataFrame) -> DataFrame:
     return keep_first(typed_history, list(HISTORY_KEY), ["line_no"]).select(*HISTORY_COLUMNS)
 
 
-def _aligned(df: DataFrame, columns: Sequence[str]) -> list[Column]:
-    have = set(df.columns)
-    return [F.col(c) if c in have else F.lit(None).cast(_TYPES.get(c, T.StringType())).alias(c) for c in columns]
+def quoted(name: str) -> str:
+    """A column name as an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _aligned(df: DataFrame, other: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The ``columns`` of ``df``; those that only ``other`` has are NULL, with its type."""
+    own, types = set(df.columns), {f.name: f.dataType for f in other.schema}
+    return [F.col(quoted(c)) if c in own else F.lit(None).cast(types.get(c, T.StringType())).alias(c) for c in columns]
 
 
 def upsert_flagged(fresh: DataFrame, history: DataFrame, key: Sequence[str] = HISTORY_KEY,
@@ -106,16 +112,17 @@ def upsert_flagged(fresh: DataFrame, history: DataFrame, key: Sequence[str] = HI
         padded = list(order) + [F.lit(0)] * (width - len(order))
         return [o.cast("bigint").alias(f"_o{i}") for i, o in enumerate(padded)]
 
-    stacked = fresh.select(*_aligned(fresh, columns), F.lit(0).alias("_src"), *ranks(fresh_order)).unionByName(
-        history.select(*_aligned(history, columns), F.lit(1).alias("_src"), *ranks(history_order))
-    )
+    def side(df, other, src, order):
+        return df.select(F.struct(*_aligned(df, other, columns)).alias("_row"), F.lit(src).alias("_src"), *ranks(order))
+
+    stacked = side(fresh, history, 0, fresh_order).unionByName(side(history, fresh, 1, history_order))
     ordering = F.struct("_src", *[f"_o{i}" for i in range(width)])
-    grouped = stacked.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)]).agg(
-        F.min_by(F.struct(*[F.col(c) for c in columns]), ordering).alias("_row"),
+    grouped = stacked.groupBy(*[F.col(f"_row.{k}").alias(f"_key{i}") for i, k in enumerate(key)]).agg(
+        F.min_by("_row", ordering).alias("_row"),
         F.count_if(F.col("_src") == 0).alias("_fresh_rows"),
         F.count_if(F.col("_src") == 1).alias("_history_rows"),
     )
-    return grouped.select(*[F.col(f"_row.{c}").alias(c) for c in columns], "_fresh_rows", "_history_rows")
+    return grouped.select("_row.*", "_fresh_rows", "_history_rows")
 
 
 def upsert(fresh: DataFrame, history: DataFrame, key: Sequence[str] = HISTORY_KEY,
@@ -124,6 +131,31 @@ def upsert(fresh: DataFrame, history: DataFrame, key: Sequence[str] = HISTORY_KE
     return upsert_flagged(fresh, history, key, fresh_order, history_order).drop("_fresh_rows", "_history_rows")
 
 
+def _mark(df: DataFrame, other: DataFrame, columns: Sequence[str]) -> Column:
+    """A hash of a row that tells NULL from other values and columns from each other."""
+    aligned = _aligned(df, other, columns)
+    return F.xxhash64(*aligned, *[c.isNull() for c in aligned])
+
+
+def compare_by_part(fresh: DataFrame, history: DataFrame, part: Column, key: Sequence[str] = HISTORY_KEY) -> DataFrame:
+    """What an upsert of ``fresh`` would do to each part of ``history``.
+
+    One row per part: ``changed`` keys (new ones and those whose row differs,
+    columns of either side included), ``fresh_rows``, ``history_rows``, ``keys``
+    after the upsert, and ``replaced`` keys. Only keys and a hash of each row are
+    shuffled. Both inputs hold each key once; ``part`` is made of key columns.
+    """
+    columns = list(fresh.columns) + [c for c in history.columns if c not in set(fresh.columns)]
+    sides = fresh.select(*key, _mark(fresh, history, columns).alias("_mark"), F.lit(0).alias("_src")).unionByName(
+        history.select(*key, _mark(history, fresh, columns).alias("_mark"), F.lit(1).alias("_src")))
+    keys = sides.groupBy(*key).agg(F.max(F.when(F.col("_src") == 0, F.col("_mark"))).alias("_new"),
+                                   F.max(F.when(F.col("_src") == 1, F.col("_mark"))).alias("_old"))
+    new, old = F.col("_new").isNotNull(), F.col("_old").isNotNull()
+    return keys.groupBy(part.alias("part")).agg(
+        F.count_if(new & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("changed"), F.count_if(new).alias("fresh_rows"),
+        F.count_if(old).alias("history_rows"), F.count(F.lit(1)).alias("keys"), F.count_if(new & old).alias("replaced"))
+
+
 def merge_audit(flagged: DataFrame) -> DataFrame:
     """Rows read, kept and removed by an upsert, and keys replaced (one row)."""
     return flagged.agg(

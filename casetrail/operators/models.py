@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions.timestamps import month_of
+from casetrail.session import fresh_dir
 
 HOLD_OUT_BUCKETS = 5  # one bucket in five is held out
 
@@ -77,11 +78,14 @@ class DeadlineModel:
         return float(ev.evaluate(self.model.transform(self.held_out)))
 
 
-def deadline_miss_model(extract: DataFrame) -> DeadlineModel:
-    """Fit the late-completion classifier on the training buckets."""
+def deadline_miss_model(extract: DataFrame, model_dir: str | None = None) -> DeadlineModel:
+    """Fit the late-completion classifier on the training buckets and save it in
+    ``model_dir``, by default a new folder."""
     feats = deadline_features(extract)
-    model = _pipeline().fit(feats.where(~F.col("held_out")))
-    return DeadlineModel(model, feats.where(F.col("held_out")))
+    path = model_dir or fresh_dir(extract.sparkSession, "models/deadline_miss")
+    _pipeline().fit(feats.where(~F.col("held_out"))).write().save(path)
+    # A freshly fitted model keeps its training summary, which can't be sent to tasks; a loaded one doesn't.
+    return DeadlineModel(PipelineModel.load(path), feats.where(F.col("held_out")))
 
 
 def monthly_substeps(extract: DataFrame, end=None) -> DataFrame:

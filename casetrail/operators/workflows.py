@@ -16,7 +16,8 @@ aggregation then computes the counts, the date bounds and P, L and M together:
 table, and their partial phase runs before the shuffle, so a hot workflow is
 condensed on the map side. Only the groups meet the case table: a hot case is
 spread over tasks by its workflows and months, and the join sees one row per
-group. Labels come from the two small lookups afterwards.
+group. Before that, a filter of fixed size drops most steps of other teams' cases,
+so their notes are never shuffled. Labels come from the two small lookups afterwards.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from casetrail.schema import EXTRACT_COLUMNS, EXTRACT_SCHEMA, STEP_COLUMNS
 GROUP_KEY = ["month", "case_id", "workflow_id"]
 #: Parts over which the sub-steps of one group are spread to find out whether it has a principal step.
 DROPPED_SPREAD = 16
+#: 64-bit words of the filter of allowed cases: 4 million bits, whatever the number of cases.
+FILTER_WORDS = 1 << 16
 PERSON_COLUMNS = ["assignee_id", "requester_id", "requested_id", "completed_by"]
 SUB_BOUND_COLUMNS = ["created_at", "clock_start_at", "due_at"]
 P_COLUMNS = [
@@ -72,6 +75,19 @@ def steps_in_range(steps: DataFrame, params: ExtractParams) -> DataFrame:
     ).select(*STEP_COLUMNS, month_of("created_at").alias("month"))
 
 
+def likely_in_scope(steps: DataFrame, cases: DataFrame, params: ExtractParams) -> DataFrame:
+    """The steps of ``[floor(start), end)`` without most of those whose case isn't allowed.
+
+    A Bloom filter with one hash holds the allowed cases. It has a fixed size, so
+    it can always be broadcast, and no step is dealt by its case; the more cases
+    there are, the more other steps pass. A join with the cases has to follow.
+    """
+    word, bit = f"pmod(xxhash64(case_id), {FILTER_WORDS})", "shiftleft(1L, cast(shiftrightunsigned(xxhash64(case_id), 58) as int))"
+    words = allowed_cases(cases, params.workgroups).groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
+    found = steps_in_range(steps, params).withColumn("_word", F.expr(word)).join(F.broadcast(words), "_word")
+    return found.where(F.expr(f"_bits & {bit} != 0")).drop("_word", "_bits")
+
+
 def step_classes(steps: DataFrame, sub_codes=None, match: str = "exact") -> DataFrame:
     """Every step's class ('principal', 'sub', 'none'), route ('workflow' or
     'standalone'), and whether its class and route let it feed an extract row."""
@@ -104,16 +120,18 @@ def _stat_aggregates(sub: Column, principal: Column) -> list[Column]:
     return aggs
 
 
-def workflow_group_stats(scoped: DataFrame, params: ExtractParams) -> DataFrame:
-    """Per ``(month, case, workflow)`` of scoped workflow steps, groups without a
+def workflow_group_stats(steps: DataFrame, cases: DataFrame, params: ExtractParams) -> DataFrame:
+    """Per ``(month, case, workflow)`` of the workflow steps in scope, groups without a
     principal step included: P's, L's and M's ids, the sub-step count and the
-    sub-step date bounds (each column on its own). Plans as a hash aggregate."""
+    sub-step date bounds (each column on its own). The steps are grouped, with a
+    hash aggregate, before the groups meet the cases."""
     sub = is_sub_step("event_code", params.sub_codes, params.code_match)
     principal = is_principal("event_code", params.sub_codes, params.code_match)
     return (
-        scoped.where(F.col("workflow_id").isNotNull())
+        likely_in_scope(steps, cases, params).where(F.col("workflow_id").isNotNull())
         .groupBy(*GROUP_KEY)
         .agg(*_stat_aggregates(sub, principal))
+        .join(allowed_cases(cases, params.workgroups), "case_id")
         .select(
             *GROUP_KEY,
             "first_principal_id",
@@ -199,15 +217,10 @@ def project_groups(grouped: DataFrame, statuses: DataFrame, reasons: DataFrame)
     return _typed(labelled.select(*[expr.alias(name) for name, expr in out.items()]))
 
 
-def summarize_workflows(scoped: DataFrame, statuses: DataFrame, reasons: DataFrame,
+def summarize_workflows(steps: DataFrame, cases: DataFrame, statuses: DataFrame, reasons: DataFrame,
                         params: ExtractParams) -> DataFrame:
     """The workflow half of the extract, in the 26 extract columns."""
-    grouped = (
-        scoped.where(F.col("workflow_id").isNotNull())
-        .groupBy(*GROUP_KEY, "workgroup")
-        .agg(*group_aggregates(params))
-    )
-    return project_groups(grouped, statuses, reasons)
+    return extract(steps.where(F.col("workflow_id").isNotNull()), cases, statuses, reasons, params)
 
 
 def standalone_steps(scoped: DataFrame, statuses: DataFrame, params: ExtractParams) -> DataFrame:
@@ -263,13 +276,13 @@ def extract(steps: DataFrame, cases: DataFrame, statuses: DataFrame, reasons: Da
     groups of one, which costs a shuffle of those rows instead of a second
     scan of the fact table.
     """
-    groups = extract_groups(steps_in_range(steps, params), params, with_note).where(F.col("p").isNotNull())
+    groups = extract_groups(likely_in_scope(steps, cases, params), params, with_note).where(F.col("p").isNotNull())
     return project_groups(groups.join(allowed_cases(cases, params.workgroups), "case_id"), statuses, reasons)
 
 
-def orphan_substep_months(scoped: DataFrame, params: ExtractParams) -> DataFrame:
+def orphan_substep_months(steps: DataFrame, cases: DataFrame, params: ExtractParams) -> DataFrame:
     """Groups with sub-steps but no principal step: the extract loses them."""
-    stats = workflow_group_stats(scoped, params)
+    stats = workflow_group_stats(steps, cases, params)
     return stats.where(F.col("first_principal_id").isNull() & (F.col("sub_count") > 0)).select(
         *GROUP_KEY,
         "sub_count",
@@ -278,7 +291,7 @@ def orphan_substep_months(scoped: DataFrame, params: ExtractParams) -> DataFrame
     )
 
 
-def dropped_steps(scoped: DataFrame, params: ExtractParams) -> DataFrame:
+def dropped_steps(steps: DataFrame, cases: DataFrame, params: ExtractParams) -> DataFrame:
     """Scoped steps that feed no extract row, with the reason.
 
     Nothing gathers a busy workflow in one task: principal steps are compared
@@ -287,7 +300,8 @@ def dropped_steps(scoped: DataFrame, params: ExtractParams) -> DataFrame:
     """
     sub, in_workflow = is_sub_step("event_code", params.sub_codes, params.code_match), F.col("workflow_id").isNotNull()
     columns = ["step_id", "case_id", "workflow_id", "month"]
-    firsts = workflow_group_stats(scoped, params).select(*GROUP_KEY, "first_principal_id")
+    scoped = scoped_steps(steps, cases, params)
+    firsts = workflow_group_stats(steps, cases, params).select(*GROUP_KEY, "first_principal_id")
 
     alone = F.when(F.col("event_code").isNull(), F.lit("null_code")).when(sub & ~in_workflow, F.lit("standalone_sub"))
     unused = scoped.select(*columns, alone.alias("reason")).where(F.col("reason").isNotNull())

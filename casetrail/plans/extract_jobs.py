@@ -35,14 +35,13 @@ def step_classes(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT)
 def workflow_group_stats(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """P, L and M ids, sub-step counts and bounds per month, case and workflow."""
     t = Tables(spark, tables_dir)
-    return workflows.workflow_group_stats(workflows.scoped_steps(t.steps, t.cases, params), params)
+    return workflows.workflow_group_stats(t.steps, t.cases, params)
 
 
 def workflow_summary(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """The workflow half of the extract."""
     t = Tables(spark, tables_dir)
-    scoped = workflows.scoped_steps(t.steps, t.cases, params)
-    return workflows.summarize_workflows(scoped, t.statuses, t.reasons, params)
+    return workflows.summarize_workflows(t.steps, t.cases, t.statuses, t.reasons, params)
 
 
 def standalone_steps(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
@@ -60,13 +59,13 @@ def extract_case_insensitive_codes(spark: SparkSession, tables_dir: str, params=
 def orphan_substep_months(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """Month, case and workflow groups whose sub-steps the extract loses."""
     t = Tables(spark, tables_dir)
-    return workflows.orphan_substep_months(workflows.scoped_steps(t.steps, t.cases, params), params)
+    return workflows.orphan_substep_months(t.steps, t.cases, params)
 
 
 def dropped_steps_report(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
     """In-scope steps that feed no extract row, and why."""
     t = Tables(spark, tables_dir)
-    return workflows.dropped_steps(workflows.scoped_steps(t.steps, t.cases, params), params)
+    return workflows.dropped_steps(t.steps, t.cases, params)
 
 
 def month_windows(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH) -> DataFrame:

@@ -10,6 +10,10 @@ Runs are identified by a key built from their parameters. A run whose key
 is already published is not repeated, which makes a retry after success
 harmless; a run that stopped before publishing left only an unlisted folder,
 so rerunning it simply starts over.
+
+The history is kept in parts by step id. Once there is a snapshot, a refresh first
+compares keys and row hashes, and then merges and writes only the parts in which
+a row is new or differs. Columns that analysts added to a snapshot are kept.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.operators import history as hist
@@ -28,10 +32,15 @@ from casetrail.operators.periods import month_window_bounds
 from casetrail.operators.workflows import extract
 from casetrail.params import ExtractParams, RefreshParams
 from casetrail.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, LEGACY_HISTORY_SCHEMA
+from casetrail.session import fresh_dir
 from casetrail.sources.snapshots import Snapshot, SnapshotStore
 from casetrail.sources.tables import Tables
 
 
+#: Step ids in one part of the history; a store keeps the width it was begun with.
+STEPS_PER_PART = 5_000_000
+
+
 @dataclass(frozen=True)
 class RunResult:
     snapshot: Snapshot
@@ -58,34 +67,55 @@ def legacy_history(tables: Tables, blank_null_tokens: bool = False) -> DataFrame
     return hist.type_legacy(text)
 
 
-def fresh_rows(tables: Tables, params: ExtractParams) -> DataFrame:
-    """The cleaned extract, as the history stores it."""
-    rows = sanitize(extract(tables.steps, tables.cases, tables.statuses, tables.reasons, params))
+def fresh_rows(tables: Tables, params: ExtractParams, steps: DataFrame | None = None) -> DataFrame:
+    """The cleaned extract, of all steps or of ``steps`` alone, as the history stores it."""
+    rows = sanitize(extract(tables.steps if steps is None else steps, tables.cases, tables.statuses, tables.reasons, params))
     return rows.withColumn("review_mark", F.lit(None).cast("string"))
 
 
+def step_part(width: int = STEPS_PER_PART) -> Column:
+    """The part of the history that a row belongs to."""
+    return F.coalesce(F.floor(F.col("step_id") / width), F.lit(-1)).cast("bigint")
+
+
 def merge_plan(fresh: DataFrame, old: DataFrame | None, spark: SparkSession) -> DataFrame:
     """The flagged upsert of ``fresh`` into ``old`` (typed history rows; a
     ``line_no`` column, when present, orders repeated keys)."""
     if old is None:
         old = spark.createDataFrame([], HISTORY_SCHEMA)
-    if "line_no" in old.columns:
-        old, order = old.select(*HISTORY_COLUMNS, "line_no"), [F.col("line_no")]
-    else:
-        old, order = old.select(*HISTORY_COLUMNS), []
-    flagged = hist.upsert_flagged(fresh.select(*HISTORY_COLUMNS), old, history_order=order)
-    return flagged.drop("line_no")
+    order = [F.col("line_no")] if "line_no" in old.columns else []
+    return hist.upsert_flagged(fresh.select(*HISTORY_COLUMNS), old, history_order=order)
+
+
+def _audit(fresh: int, history: int, kept: int, replaced: int) -> dict:
+    return {"fresh_rows": fresh, "history_rows": history, "rows_read": fresh + history, "rows_kept": kept,
+            "rows_removed": fresh + history - kept, "replaced": replaced}
+
+
+def _observed_audit(obs: Observation) -> dict:
+    m = {k: int(v or 0) for k, v in obs.get.items()}
+    return _audit(m["fresh_rows"], m["history_rows"], m["rows_kept"], m["replaced"])
 
 
 def _publish_merge(store: SnapshotStore, flagged: DataFrame, run_key: str, label: str) -> RunResult:
+    """Write the whole merged history."""
     obs = Observation(f"merge_{label}")
-    observed = flagged.observe(obs, *hist.audit_metrics())
-    path = store.stage(observed.drop("_fresh_rows", "_history_rows").select(*HISTORY_COLUMNS))
-    m = obs.get
-    fresh_n, hist_n, kept = int(m["fresh_rows"] or 0), int(m["history_rows"] or 0), int(m["rows_kept"])
-    audit = {"fresh_rows": fresh_n, "history_rows": hist_n, "rows_read": fresh_n + hist_n, "rows_kept": kept,
-             "rows_removed": fresh_n + hist_n - kept, "replaced": int(m["replaced"])}
-    snap = store.commit(path, run_key=run_key, label=label, stats=audit, rows=kept)
+    rows = flagged.observe(obs, *hist.audit_metrics()).drop("_fresh_rows", "_history_rows")
+    snap = store.publish_parts(rows, step_part(), run_key=run_key, label=label, stats=lambda: _observed_audit(obs))
+    return RunResult(snap, dict(snap.stats), reused=False)
+
+
+def publish_changes(store: SnapshotStore, fresh: DataFrame, run_key: str, label: str) -> RunResult:
+    """Upsert ``fresh`` into the current snapshot and write only the parts that it changes."""
+    current, spark = store.latest(), store.spark
+    path = fresh_dir(spark, "extracts")
+    fresh.write.parquet(path)  # the comparison and the merge read the extract, and it is made once
+    fresh = spark.read.schema(fresh.schema).parquet(path)
+    parts = hist.compare_by_part(fresh, store.read(current), step_part()).collect()
+    changed = [r.part for r in parts if r.changed]
+    merged = hist.upsert(fresh.where(step_part().isin(changed)), store.read_parts(current, changed))
+    audit = _audit(*[sum(r[c] for r in parts) for c in ("fresh_rows", "history_rows", "keys", "replaced")])
+    snap = store.publish_parts(merged, step_part(), changed, run_key=run_key, label=label, stats=audit)
     return RunResult(snap, audit, reused=False)
 
 
@@ -107,10 +137,16 @@ def refresh(tables: Tables, store: SnapshotStore, params: RefreshParams, label:
     done = store.find(run_key)
     if done is not None:
         return RunResult(done, dict(done.stats), reused=True)
-    current = store.latest()
+    fresh, current = fresh_rows(tables, extract_params), store.latest()
+    if current is not None and current.parts is not None:
+        return publish_changes(store, fresh, run_key, label)
     old = store.read(current) if current is not None else legacy_history(tables, params.blank_null_tokens)
-    flagged = merge_plan(fresh_rows(tables, extract_params), old, tables.spark)
-    return _publish_merge(store, flagged, run_key, label)
+    return _publish_merge(store, merge_plan(fresh, old, tables.spark).select(*_kept_columns(old), "_fresh_rows", "_history_rows"), run_key, label)
+
+
+def _kept_columns(old: DataFrame) -> list[str]:
+    """The history's columns and those that analysts added; the line number of the text history isn't one."""
+    return HISTORY_COLUMNS + [hist.quoted(c) for c in old.columns if c not in {*HISTORY_COLUMNS, "line_no"}]
 
 
 def first_load(tables: Tables, store: SnapshotStore, params: RefreshParams) -> RunResult:
@@ -148,12 +184,9 @@ def merge_download(tables: Tables, store: SnapshotStore) -> RunResult:
     obs = Observation("merge_download")
     observed = flagged.observe(obs, *hist.audit_metrics())
     path = store.stage(observed.drop("_fresh_rows", "_history_rows"))
-    m = obs.get
-    fresh_n, hist_n, kept = int(m["fresh_rows"] or 0), int(m["history_rows"] or 0), int(m["rows_kept"])
-    audit = {"fresh_rows": fresh_n, "history_rows": hist_n, "rows_read": fresh_n + hist_n, "rows_kept": kept,
-             "rows_removed": fresh_n + hist_n - kept, "replaced": int(m["replaced"])}
+    audit = _observed_audit(obs)
     snap = store.commit(path, run_key=f"merge_download;tables={tables.tables_dir}", label="merge_download",
-                        stats=audit, rows=kept)
+                        stats=audit, rows=audit["rows_kept"])
     return RunResult(snap, audit, reused=False)
 
 
@@ -174,10 +207,5 @@ def backfill(tables: Tables, store: SnapshotStore, params: RefreshParams) -> lis
     return out
 
 
-def committed_windows(store: SnapshotStore) -> DataFrame:
-    """The backfill windows published so far, in order."""
-    return store.entries().where(F.col("label").startswith("window=")).select("snapshot_id", "label", "rows")
-
-
-__all__ = ["RunResult", "backfill", "committed_windows", "first_load", "fresh_rows", "legacy_history", "legacy_text",
-           "merge_download", "merge_plan", "migrate_legacy", "refresh", "replay"]
+__all__ = ["RunResult", "backfill", "first_load", "fresh_rows", "legacy_history", "legacy_text",
+           "merge_download", "merge_plan", "migrate_legacy", "publish_changes", "refresh", "replay", "step_part"]

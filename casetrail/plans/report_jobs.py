@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.operators import estimates, flow, models, quality, reports
@@ -122,11 +121,7 @@ def deadline_miss_model(spark: SparkSession, tables_dir: str, params=STANDARD_EX
                         model_dir: str | None = None) -> DataFrame:
     """Train the late-completion classifier, save the fitted pipeline, and
     return the held-out rows with their scores."""
-    trained = models.deadline_miss_model(monthly_extract(spark, tables_dir, params, with_note=False))
-    path = model_dir or fresh_dir(spark, "models/deadline_miss")
-    trained.model.write().save(path)
-    # A freshly fitted model keeps its training summary, which can't be sent to tasks; a loaded one doesn't.
-    return models.DeadlineModel(PipelineModel.load(path), trained.held_out).scored()
+    return models.deadline_miss_model(monthly_extract(spark, tables_dir, params, with_note=False), model_dir).scored()
 
 
 def substep_volume_forecast(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:

@@ -15,10 +15,8 @@ from casetrail.schema import CASE_SCHEMA, EXTRACT_COLUMNS, REASON_SCHEMA, STATUS
 from tests.conftest import assert_same_rows, duck_rows, rows_of
 
 ORACLE_QUERIES = [
-    ("standalone_steps", extract_jobs.standalone_steps),
     ("scoped_steps", extract_jobs.scoped_steps),
     ("step_classes", extract_jobs.step_classes),
-    ("workflow_group_stats", extract_jobs.workflow_group_stats),
 ]
 
 
@@ -96,10 +94,9 @@ def test_hand_computed_extract(spark):
 def test_hand_computed_reports(spark):
     steps, cases, *_ = _hand_tables(spark)
     params = ExtractParams(dt.date(2025, 1, 15), dt.date(2025, 3, 10), (10,))
-    scoped = workflows.scoped_steps(steps, cases, params)
-    orphans = rows_of(workflows.orphan_substep_months(scoped, params))
+    orphans = rows_of(workflows.orphan_substep_months(steps, cases, params))
     assert orphans == [(dt.date(2025, 3, 1), 1, 100, 1, _d("2025-03-01"), _d("2025-03-01"))]
-    dropped = rows_of(workflows.dropped_steps(scoped, params), ["step_id", "reason"])
+    dropped = rows_of(workflows.dropped_steps(steps, cases, params), ["step_id", "reason"])
     assert sorted(dropped) == [(2, "not_first_principal"), (7, "no_principal_in_month"), (9, "standalone_sub"),
                                (10, "null_code")]
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from casetrail.operators import workflows
 from casetrail.plans import extract_jobs, report_jobs
 from casetrail.plans.standard import STANDARD_EXTRACT
 from casetrail.schema import EXTRACT_COLUMNS
@@ -70,6 +71,33 @@ def test_workflow_half(spark, case):
     _same(rows_of(extract_jobs.workflow_summary(spark, folder)), [r for r in rows if r["workflow_id"] is not None], EXTRACT_COLUMNS)
 
 
+def test_standalone_half(spark, case):
+    folder, rows = case
+    _same(rows_of(extract_jobs.standalone_steps(spark, folder)), [r for r in rows if r["workflow_id"] is None], EXTRACT_COLUMNS)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_group_stats(spark, request, folder):
+    tables, params = Tables(spark, request.getfixturevalue(folder)), STANDARD_EXTRACT
+    teams = {c.case_id for c in tables.cases.collect() if c.workgroup in params.workgroups}
+    low, high = (dt.datetime.combine(d, dt.time()) for d in (params.floor, params.end))
+    groups = defaultdict(list)
+    for s in tables.steps.drop("note").collect():
+        if s.created_at and low <= s.created_at < high and s.case_id in teams and s.workflow_id is not None:
+            groups[s.created_at.date().replace(day=1), s.case_id, s.workflow_id].append(s)
+    want = []
+    for key, steps in groups.items():
+        subs = [s for s in steps if s.event_code in params.sub_codes]
+        heads = [s.step_id for s in steps if s.event_code is not None and s not in subs]
+        row = [*key, min(heads, default=None), max((s.step_id for s in subs), default=None),
+               max((s.step_id for s in subs if s.reason_id is not None), default=None), len(subs)]
+        for pick in (min, max):
+            row += [pick((s[c] for s in subs if s[c] is not None), default=None) for c in DATES]
+        want.append(tuple(row))
+    got = extract_jobs.workflow_group_stats(spark, tables.tables_dir)
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+
+
 def test_monthly_counts(spark, case):
     folder, rows = case
     got = report_jobs.workgroup_month_counts(spark, folder).collect()
@@ -84,13 +112,22 @@ def test_reports_do_not_read_the_notes(spark, case):
         assert "note" not in plan
 
 
-def test_hot_case_is_spread_over_tasks(spark, sf001):
-    """Before the steps meet the cases they are grouped, so no exchange deals steps by case alone."""
+@pytest.mark.parametrize("job", [extract_jobs.monthly_extract, extract_jobs.workflow_summary, extract_jobs.workflow_group_stats,
+                                 extract_jobs.orphan_substep_months])
+def test_hot_case_is_spread_over_tasks(spark, sf001, job):
+    """Steps are filtered and grouped before they meet the cases, so only groups are dealt by case."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        plan = extract_jobs.monthly_extract(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     steps_side = plan[plan.rindex("hashpartitioning(month"):]
-    assert "hashpartitioning(case_id" not in steps_side.split("parquet")[0]
+    assert "hashpartitioning(case_id" not in steps_side.split("parquet")[0] and "BroadcastHashJoin [_word" in steps_side
+
+
+def test_case_filter_drops_other_teams_and_keeps_all_steps_in_scope(spark, sf001):
+    t = Tables(spark, sf001)
+    likely = workflows.likely_in_scope(t.steps, t.cases, STANDARD_EXTRACT).select("step_id")
+    scoped = workflows.scoped_steps(t.steps, t.cases, STANDARD_EXTRACT).select("step_id")
+    assert scoped.exceptAll(likely).count() == 0 and likely.count() < 1.05 * scoped.count()
