@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.timestamps import month_of, ntz_literal
 from casetrail.operators import history as hist
-from casetrail.operators import reports, row_versions
+from casetrail.operators import reports, row_versions, upkeep
 from casetrail.plans import refresh as jobs
 from casetrail.plans.standard import QUARTERLY_AS_OF, STANDARD_REFRESH
 from casetrail.schema import HISTORY_COLUMNS, HISTORY_KEY
@@ -192,6 +192,40 @@ def snapshot_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def purge_stale_history(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH, store: SnapshotStore | None = None) -> DataFrame:
+    """Remove rows that the source no longer yields from the refreshed history.
+
+    The rows go to a quarantine table, whole and with their cause; what is left is
+    published, and only parts that lost a row are written.
+    """
+    tables, store = Tables(spark, tables_dir), store or _store(spark, "purge_stale_history")
+    jobs.refresh(tables, store, params)
+    extract = params.extract_params()
+    quarantine = fresh_dir(spark, "purged_history")
+    upkeep.stale_rows(store.read(), _fresh(tables, params), tables.steps, extract).write.parquet(quarantine)
+    purged = spark.read.parquet(quarantine)
+    _replace_rows(store, purged, lambda rows: upkeep.without_rows(rows, purged), "purge")
+    return purged.select("step_id", "workflow_id", "case_id", "created_at", "event_code", "review_mark", "cause")
+
+
+def carry_review_marks(spark: SparkSession, tables_dir: str, params=STANDARD_REFRESH, store: SnapshotStore | None = None) -> DataFrame:
+    """Refresh the history, put marks back on rows whose content is the same, and
+    return what became of every marked row."""
+    tables, store = Tables(spark, tables_dir), store or _store(spark, "carry_review_marks")
+    jobs.refresh(tables, store, params)
+    path = fresh_dir(spark, "review_outcomes")
+    upkeep.review_outcomes(_migrated(tables), store.read()).write.parquet(path)
+    outcomes = spark.read.parquet(path)
+    _replace_rows(store, outcomes.where("outcome = 'restored'"), lambda rows: upkeep.with_restored_marks(rows, outcomes), "marks")
+    return outcomes
+
+
+def _replace_rows(store: SnapshotStore, touched: DataFrame, change, label: str) -> None:
+    """Publish the history with ``change`` applied to the parts that have keys in ``touched``."""
+    parts = [r[0] for r in touched.select(jobs.step_part()).distinct().collect()]
+    store.publish_parts(change(store.read_parts(store.latest(), parts)), jobs.step_part(), parts, label=label)
+
+
 # -- reports on the refreshed history --------------------------------------
 
 def _refreshed(spark: SparkSession, tables_dir: str, params) -> DataFrame:

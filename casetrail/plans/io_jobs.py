@@ -79,3 +79,9 @@ def land_source_tables(spark: SparkSession, tables_dir: str, params=STANDARD_EXT
     landed = landing.land(spark, fresh_dir(spark, "landing"), steps, t.cases, t.statuses, t.reasons,
                           run_key=f"land;{start.isoformat()}/{end.isoformat()};tables={tables_dir}")
     return landed["steps"]
+
+
+def land_steps_evenly(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT) -> DataFrame:
+    """Land the steps of the scheduled range in even slices; what each slice landed."""
+    steps = Tables(spark, tables_dir).steps
+    return landing.land_evenly(steps, fresh_dir(spark, "landed_steps"), params.floor, params.end)

@@ -140,13 +140,25 @@ def refresh(tables: Tables, store: SnapshotStore, params: RefreshParams, label:
     fresh, current = fresh_rows(tables, extract_params), store.latest()
     if current is not None and current.parts is not None:
         return publish_changes(store, fresh, run_key, label)
-    old = store.read(current) if current is not None else legacy_history(tables, params.blank_null_tokens)
-    return _publish_merge(store, merge_plan(fresh, old, tables.spark).select(*_kept_columns(old), "_fresh_rows", "_history_rows"), run_key, label)
+    if current is not None:
+        return _merge_into(store, fresh, store.read(current), [], None, run_key, label)
+    return _merge_into(store, fresh, legacy_history(tables, params.blank_null_tokens), ["line_no"], [], run_key, label)
 
 
-def _kept_columns(old: DataFrame) -> list[str]:
-    """The history's columns and those that analysts added; the line number of the text history isn't one."""
-    return HISTORY_COLUMNS + [hist.quoted(c) for c in old.columns if c not in {*HISTORY_COLUMNS, "line_no"}]
+def _merge_into(store: SnapshotStore, fresh: DataFrame, old: DataFrame, order: list[str], added: list[str] | None, run_key: str, label: str) -> RunResult:
+    flagged = hist.upsert_flagged(fresh, old, history_order=[F.col(c) for c in order])
+    extra = [c for c in old.columns if c not in HISTORY_COLUMNS] if added is None else added
+    return _publish_merge(store, flagged.select(*HISTORY_COLUMNS, *[hist.quoted(c) for c in extra], "_fresh_rows", "_history_rows"), run_key, label)
+
+
+def refresh_from(tables: Tables, store: SnapshotStore, params: RefreshParams, old: DataFrame, order: list[str], added: list[str]) -> RunResult:
+    """A first refresh into an empty store that starts from the typed history ``old``.
+
+    Rows of one key are told apart by ``order``; of the columns that aren't the
+    history's, those in ``added`` are kept.
+    """
+    params.validate()
+    return _merge_into(store, fresh_rows(tables, params.extract_params()), old, order, added, f"{params.run_key()};from", "refresh")
 
 
 def first_load(tables: Tables, store: SnapshotStore, params: RefreshParams) -> RunResult:
@@ -208,4 +220,4 @@ def backfill(tables: Tables, store: SnapshotStore, params: RefreshParams) -> lis
 
 
 __all__ = ["RunResult", "backfill", "first_load", "fresh_rows", "legacy_history", "legacy_text",
-           "merge_download", "merge_plan", "migrate_legacy", "publish_changes", "refresh", "replay", "step_part"]
+           "merge_download", "merge_plan", "migrate_legacy", "publish_changes", "refresh", "refresh_from", "replay", "step_part"]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casetrail.operators import estimates, flow, models, quality, reports
+from casetrail.operators import estimates, flow, lifecycle, models, quality, reports
 from casetrail.plans.extract_jobs import monthly_extract
-from casetrail.plans.standard import STANDARD_EXTRACT, TREND_MONTHS
+from casetrail.plans.standard import STANDARD_EXTRACT, STANDARD_REFRESH, TREND_MONTHS
 from casetrail.session import fresh_dir
 from casetrail.sources.tables import Tables
 
@@ -115,6 +115,17 @@ def approx_top_assignees(spark: SparkSession, tables_dir: str, params=STANDARD_E
     return estimates.top_assignees(monthly_extract(spark, tables_dir, params, with_note=False))
 
 
+def workflow_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every workflow over its whole life: how long it took, and through how many hands it went."""
+    t = Tables(spark, tables_dir)
+    return lifecycle.workflow_lifecycle(t.steps, t.cases)
+
+
+def completion_curve(spark: SparkSession, tables_dir: str, as_of=STANDARD_REFRESH.as_of) -> DataFrame:
+    """The share of each kind of step that is still open after a number of days."""
+    return lifecycle.completion_curve(Tables(spark, tables_dir).steps, as_of)
+
+
 # -- models ---------------------------------------------------------------
 
 def deadline_miss_model(spark: SparkSession, tables_dir: str, params=STANDARD_EXTRACT,

@@ -13,8 +13,9 @@ its final name only once complete.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +58,7 @@ def write_csv_dir(df: DataFrame, path: str) -> None:
 
 
 def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
-                   order_by: list[str] | None = None, columns: list[str] | None = None, replace: bool = False) -> int:
+                   order_by: list[str] | None = None, columns: Sequence[Column | str] | None = None, replace: bool = False) -> int:
     """``df`` as one CSV file at ``path``; returns the number of rows written.
 
     With ``order_by`` the rows are written in that order (sorted inside the
@@ -110,6 +111,12 @@ def read_csv_text(spark: SparkSession, path: str, columns, sep: str = ",", encod
     return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in columns]), sep, encoding)
 
 
+def read_header(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> list[str]:
+    """The column headers of a CSV file as they are spelled."""
+    options = {**READ_OPTIONS, "sep": sep, "encoding": encoding, "header": "false"}
+    return [value or "" for value in spark.read.options(**options).csv(path).head()]
+
+
 def read_csv_lines(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """One CSV file as text under its own header, with ``line_no`` in file order.
 

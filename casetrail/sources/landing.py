@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetrail.functions.timestamps import ntz_literal
+from casetrail.functions.timestamps import month_of, ntz_literal
 from casetrail.operators.periods import month_window_bounds
 from casetrail.schema import CASE_SCHEMA, REASON_SCHEMA, STATUS_SCHEMA, STEP_SCHEMA
 from casetrail.sources.snapshots import SnapshotStore
@@ -63,6 +63,55 @@ def read_steps_sliced(steps: DataFrame, start: dt.date, end: dt.date) -> DataFra
     return reduce(DataFrame.unionByName, slices)
 
 
+def even_slices(steps: DataFrame, start: dt.date, end: dt.date, slices: int = 60) -> list[dict]:
+    """Spans of step ids inside months that split the steps of ``[start, end)`` evenly.
+
+    There are ``slices`` of them or up to one more for each month, or one for each
+    step if there are fewer steps. Each is ``month``, and ``low`` and ``high``, both
+    included and open (None) at the ends of a month. The bounds are approximate
+    quantiles, off by a ten-thousandth of a month's steps at most.
+    """
+    inside = steps.where((F.col("created_at") >= ntz_literal(start)) & (F.col("created_at") < ntz_literal(end)))
+    months = inside.groupBy(month_of("created_at").alias("month")).agg(F.count("*").alias("n")).orderBy("month").collect()
+    total = sum(r.n for r in months)
+    made = []
+    cuts = {r.month: min(-(-slices * r.n // total), r.n) for r in months}
+    most = max(cuts.values(), default=1)
+    # One list of bounds for each month: as many as its slices.
+    shares = F.create_map(*[c for m, k in cuts.items() for c in (F.lit(m), F.lit(k))]) if cuts else None
+    if most > 1:
+        points = {k: [i / k for i in range(1, k)] for k in set(cuts.values()) if k > 1}
+        columns = [F.percentile_approx(F.when(shares[month_of("created_at")] == k, F.col("step_id")), p, 10_000).alias(f"c{k}") for k, p in points.items()]
+        bounds = {r.month: r for r in inside.groupBy(month_of("created_at").alias("month")).agg(*columns).collect()}
+    for month, k in cuts.items():
+        highs = [*(sorted(set(bounds[month][f"c{k}"])) if k > 1 else []), None]
+        made += [{"month": month, "low": None if low is None else low + 1, "high": high} for low, high in zip([None, *highs], highs)]
+    return made
+
+
+def slice_predicate(piece: dict, start: dt.date, end: dt.date) -> str:
+    """The SQL condition of one slice, for a database or for files."""
+    low, high = next((a, b) for a, b in month_window_bounds(start, end) if a.replace(day=1) == piece["month"])
+    conditions = [f"created_at >= '{low.isoformat()} 00:00:00'", f"created_at < '{high.isoformat()} 00:00:00'"]
+    conditions += [f"step_id {sign} {piece[side]}" for side, sign in (("low", ">="), ("high", "<=")) if piece[side] is not None]
+    return " AND ".join(conditions)
+
+
+def land_evenly(steps: DataFrame, path: str, start: dt.date, end: dt.date, slices: int = 60) -> DataFrame:
+    """Land the steps of ``[start, end)`` at ``path``, one read task and folder for each even slice.
+
+    Returns what each slice landed. For a database, pass the same conditions as the
+    ``predicates`` of a JDBC read.
+    """
+    spark, pieces = steps.sparkSession, even_slices(steps, start, end, slices)
+    reads = [steps.where(slice_predicate(p, start, end)).withColumn("slice", F.lit(n)) for n, p in enumerate(pieces)]
+    landed = reduce(DataFrame.unionByName, reads) if reads else steps.limit(0).withColumn("slice", F.lit(0))
+    landed.write.partitionBy("slice").parquet(path)
+    table = spark.read.schema(landed.schema).parquet(path)
+    return table.groupBy("slice").agg(F.min(month_of("created_at")).alias("month"), F.min("step_id").alias("first_step_id"),
+                                      F.max("step_id").alias("last_step_id"), F.count("*").alias("steps")).drop("slice")
+
+
 def land(spark: SparkSession, root: str, steps: DataFrame, cases: DataFrame, statuses: DataFrame,
          reasons: DataFrame, run_key: str) -> dict[str, DataFrame]:
     """Publish the four tables together under ``root`` and return them.

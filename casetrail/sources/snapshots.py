@@ -177,6 +177,15 @@ class SnapshotStore:
             kept |= {r["_part"]: f"{path}/_part={r['_part']}" for r in written}
         return self.commit(path, run_key, label, stats() if callable(stats) else stats, sum(rows.values()), kept, rows, columns)
 
+    def update_parts(self, df: DataFrame, part: Column, merge: Callable[[DataFrame], DataFrame], run_key: str | None = None,
+                     label: str | None = None) -> Snapshot:
+        """Publish ``merge`` of ``df`` and the current rows of the parts that it touches; the others stay unwritten."""
+        current = self.latest()
+        if current is None:
+            return self.publish_parts(merge(df), part, run_key=run_key, label=label)
+        touched = [r[0] for r in df.select(part.cast("bigint")).distinct().collect()]
+        return self.publish_parts(merge(self.read_parts(current, touched).unionByName(df)), part, touched, run_key, label)
+
     def commit(self, path: str, run_key: str | None = None, label: str | None = None,
                stats: dict | None = None, rows: int | None = None, parts: dict[int, str] | None = None,
                part_rows: dict[int, int] | None = None, columns: T.StructType | None = None) -> Snapshot:
