@@ -88,7 +88,7 @@ def _cut(starts: dict[int, tuple[int, int, int]]):
 
 def split_record(record: str, sep: str = ",") -> list[str | None]:
     """The values of one record; doubled quotation marks stand for one, and an empty value is None."""
-    field = re.compile(rf'(?:"((?:[^"]|"")*)"|([^{re.escape(sep)}]*))(?:{re.escape(sep)}|$)', re.DOTALL)
+    field = re.compile(rf'(?:"([^"]*(?:""[^"]*)*)"|(?!")([^{re.escape(sep)}]*))(?:{re.escape(sep)}|\Z)')
     values, at = [], 0
     while True:
         found = field.match(record, at)

@@ -7,11 +7,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casetrail.plans.cleaning_jobs import export_text
 from casetrail.plans.csv_history import refresh_csv_file
 from casetrail.schema import EXTRACT_COLUMNS, HISTORY_COLUMNS
-from casetrail.sources.csv_files import read_csv_text, write_csv_file
+from casetrail.sources.csv_files import read_csv_text, read_header, write_csv_file
+from casetrail.sources.legacy_files import LEGACY_HEADER
 from tests.conftest import rows_of
 
 
@@ -57,6 +59,24 @@ def test_merge_replaces_rows_and_keeps_old_spelling(spark):
     assert rows_of(read_csv_text(spark, path, names), shown) == want
 
 
+def test_a_file_keeps_its_headers_separator_encoding_and_added_columns(spark, tmp_path):
+    path = str(tmp_path / "historico.csv")
+    header = [old for old, _ in LEGACY_HEADER] + ["review_mark", "status", "a.b; \"c\""]
+    old = {"id_tramitacao": "1.0", "texto": "velho; não", "status": "mine", header[-1]: "x"}, {"id_tramitacao": "2", "texto": " é\n", "status": "NA"}
+    rows = spark.createDataFrame([tuple(r.get(c) for c in header) for r in old], T.StructType([T.StructField(c, T.StringType()) for c in header]))
+    write_csv_file(rows, path, sep=";", encoding="ISO-8859-1")
+    fresh = _text_rows(spark, EXTRACT_COLUMNS, {"step_id": "1", "note": "novo", "status": "aberto"})
+    for _ in range(2):
+        run = refresh_csv_file(spark, fresh, path, sep=";", encoding="ISO-8859-1")
+        assert (run.downloaded, run.kept) == (1, 2) and read_header(spark, path, ";", "ISO-8859-1") == header
+        got = read_csv_text(spark, path, [f"c{i}" for i in range(len(header))], ";", "ISO-8859-1").collect()
+        places = [header.index(c) for c in ("id_tramitacao", "texto", "situacao", "status", header[-1])]
+        assert {tuple(r[i] for i in places) for r in got} == {("1", "novo", "aberto", None, None), ("2", " é\n", None, "NA", None)}
+    new = str(tmp_path / "new.csv")
+    refresh_csv_file(spark, fresh, new, sep=";", original_headers=True)
+    assert read_header(spark, new, ";") == [*header[:26], "review_mark"]
+
+
 def test_failed_run_leaves_the_file(spark):
     folder = tempfile.mkdtemp(prefix="casetrail-test-")
     path = _history_file(spark, folder, {"step_id": "1", "note": "old"})
