@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,13 +30,14 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES) ->
 
 
 def with_batch_columns(
-    frame: DataFrame, inputs: list[str], fields: T.StructType, compute: Callable[[pa.RecordBatch], list]
+    frame: DataFrame, inputs: list[str], fields: T.StructType, compute: Callable[[pa.RecordBatch], list],
+    finish: Callable[[], None] | None = None
 ) -> DataFrame:
     """``frame`` with the columns ``fields``, computed from the columns ``inputs``.
 
     The first input is a text column; ``compute`` gets slices of a few MB of it
     and returns one array or list per field. Input columns that have the name
-    of a new column are replaced.
+    of a new column are replaced. ``finish`` is called at the end of each task.
     """
     kept = [f for f in frame.schema.fields if f.name not in fields.names]
     schema = T.StructType(kept + list(fields))
@@ -47,6 +50,21 @@ def with_batch_columns(
                 arrays = [part.column(f.name) for f in kept]
                 arrays += [x if isinstance(x, pa.Array) else pa.array(x, arrow.field(n).type) for n, x in zip(fields.names, made)]
                 yield pa.RecordBatch.from_arrays([a.cast(t) for a, t in zip(arrays, arrow.types)], names=arrow.names)
+        if finish:
+            finish()
 
     names = [f.name for f in kept]
     return frame.select(*names, *[c for c in inputs if c not in names]).mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to the system.
+
+    Spark goes on using its Python workers, and what they keep adds up over the
+    stages of a long job.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)

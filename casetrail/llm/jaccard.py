@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.llm.buckets import HASH_MASK, PACKED, bucket_count, home_of, pack, packed_batch, unpack
-from casetrail.llm.columns import text_slices
+from casetrail.llm.columns import release_memory, text_slices
 from casetrail.llm.components import components
+from casetrail.llm.lookup import look_up
 from casetrail.llm.wordhash import SPACE_SEPARATORS, mix, shingles, split_words, text_buffer
 
 #: Documents of one tile that are compared with each other in a task.
@@ -69,6 +70,7 @@ def _deal(size: int, buckets: int):
                 rows += [(bucket, -1, *packed) for bucket, *packed in
                          pack((grams % np.uint64(buckets)).astype(np.int64), (np.append(docs, NOBODY), marks, np.zeros(len(marks), np.int64)), owner, grams)]
                 yield packed_batch(rows)
+        release_memory()
 
     return run
 
@@ -198,9 +200,10 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80, t
     sets = (documents.mapInArrow(_deal(size, buckets), PACKED)
             .groupBy("bucket").applyInArrow(_find_shared(buckets), PACKED)
             .groupBy("home").applyInArrow(_gather_sets(percent), _SETS).checkpoint())
-    texts = sets.where("n > 0").groupBy("print", "n").agg(F.min("doc_id").alias("node"))
+    texts = sets.where("n > 0").groupBy("print", "n").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")).checkpoint()
     # Copies in different slices have the same n-grams: one of them stands for all.
-    nodes = sets.where("grams IS NOT NULL").join(texts, ["print", "n"]).dropDuplicates(["node"]).select("node", "n", "grams").checkpoint()
+    nodes = (look_up(sets.where("grams IS NOT NULL"), texts, ["print", "n"], "copies").dropDuplicates(["node"])
+             .select("node", "n", "grams").checkpoint())
     ahead = F.expr(f"n - cast(ceil(n * {percent} / 100.0) as bigint) + 1 - (n - size(grams))")
     keys = nodes.where(ahead > 0).select("node", F.explode(F.slice("grams", F.lit(1), ahead.cast("int"))).alias("gram"))
     firsts = keys.groupBy("gram").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -208,8 +211,8 @@ def similarity_classes(documents: DataFrame, size: int = 5, percent: int = 80, t
     grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     links = _tiles(grouped, tile, percent).groupBy("group", "meet").applyInArrow(_compare(percent), "a bigint, b bigint")
     classes = components(links)
-    return (sets.join(texts, ["print", "n"], "left").join(classes, "node", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")))
+    known = texts.join(classes, "node", "left").select("print", "n", "copies", F.coalesce("component", "node").alias("component_id"))
+    return look_up(sets, known, ["print", "n"], "copies").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_class(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from casetrail.llm.columns import with_batch_columns
+from casetrail.llm.columns import release_memory, with_batch_columns
 
 SPACE = "▁"
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -244,13 +244,16 @@ def _model(name: str) -> PieceModel:
     return _models[name]
 
 
-def encode_documents(documents: DataFrame, model_file: str, spans: bool = False, decoded: bool = False) -> DataFrame:
+def encode_documents(documents: DataFrame, model_file: str, spans: bool = False, decoded: bool = False,
+                     forget: bool = False) -> DataFrame:
     """``documents`` with ``ids``: the piece ids of ``text`` and an end id.
 
     ``spans`` adds ``piece_spans``, the bytes of the text behind each id;
     ``decoded`` adds ``decoded``, the text that the ids give back. A null text
     is encoded like an empty one, as the end id alone. The model file is sent to
     the executors. Input columns with the names of the new ones are replaced.
+    With ``forget``, workers drop the model at the end of each task: that takes a
+    third of a second to undo, and leaves its memory to the stages of other jobs.
     """
     documents.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rstrip("/").rpartition("/")[2]
@@ -274,4 +277,8 @@ def encode_documents(documents: DataFrame, model_file: str, spans: bool = False,
             made.append([model.decode(i) for i in ids])
         return made
 
-    return with_batch_columns(documents, ["text"], T.StructType(fields), encode)
+    def drop_model() -> None:
+        _models.clear()
+        release_memory()
+
+    return with_batch_columns(documents, ["text"], T.StructType(fields), encode, drop_model if forget else None)

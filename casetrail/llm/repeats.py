@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetrail.llm.buckets import HASH_MASK, PACKED, bucket_count, home_of, pack, packed_batch, unpack
-from casetrail.llm.columns import text_slices, with_batch_columns
+from casetrail.llm.columns import release_memory, text_slices, with_batch_columns
 from casetrail.llm.spans import cut_spans
 from casetrail.llm.suffixes import common_prefixes, suffix_array
 from casetrail.llm.wordhash import BLOCK, mix, text_buffer
@@ -141,6 +141,7 @@ def _deal(length: int, buckets: int):
                      pack((anchors[firsts] % np.uint64(buckets)).astype(np.int64), (docs, zeros.view(np.uint64), zeros), text[firsts], entries)]
             if rows:
                 yield packed_batch(rows)
+        release_memory()
 
     return run
 
@@ -236,6 +237,7 @@ def _cut_segments(length: int, buckets: int):
                 inside = np.arange(size[own].sum()) + np.repeat(begin[own] - np.cumsum(size[own]) + size[own], size[own])
                 rows.append(_segment_row(int(bucket), docs[of[own]], begin[own] - offsets[of[own]], size[own], shared[own] >> np.uint64(1), data[inside].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SEGMENTS_ARROW)], schema=_SEGMENTS_ARROW)
+        release_memory()
 
     return run
 
@@ -309,7 +311,7 @@ def find_repeats(documents: DataFrame, length: int = 50, crowded: int = CROWDED)
              .groupBy("bucket").applyInArrow(_settle(buckets, crowded), PACKED)
              .groupBy("home").applyInArrow(_gather, _MARKS))
     # Both joins are left joins over the same columns, so Spark can shuffle the texts once for both.
-    spans = (documents.drop("repeats").join(marks.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "covered", "different", "crowd")
+    spans = (documents.select("doc_id", "text").join(marks.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "covered", "different", "crowd")
              .mapInArrow(_cut_segments(length, buckets), _SEGMENTS)
              .groupBy("bucket").applyInArrow(_compare(length), _SPANS)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_found")))
@@ -331,5 +333,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """``documents`` without text that an earlier document has too; emptied documents are dropped."""
     size = F.octet_length("text")
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    kept = find_repeats(documents, length).where((removed == 0) | (removed < size) | size.isNull())
-    return cut_spans(kept, "repeats").select(*documents.columns)
+    # Columns of any name stay apart from those that are made here.
+    packed = documents.select("doc_id", "text", F.struct(*[c for c in documents.columns if c != "text"]).alias("others"))
+    kept = find_repeats(packed, length).where((removed == 0) | (removed < size) | size.isNull())
+    return cut_spans(kept, "repeats").select(*[F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in documents.columns])

@@ -174,3 +174,11 @@ def test_search_equals_scoring_everything(spark, docs):
         own = [got.get(q, {})[n] for n in range(1, len(best) + 1)]
         assert np.allclose([s for _, s in own], best, atol=1e-5) and np.allclose([scores[i] for i, _ in own], best, atol=1e-5)
     assert search(docs.limit(0), queries).count() == 0 and search(docs, queries.limit(0)).count() == 0
+
+
+def test_columns_with_the_names_of_work_columns_survive(spark):
+    passage = "this passage is long enough to be found again in another document of the table"
+    names = ["covered", "different", "crowd", "repeats", "others", "score"]
+    docs = spark.createDataFrame([(1, passage, *range(6)), (2, "Before it: " + passage, *range(6))], "doc_id bigint, text string, " + ", ".join(f"{n} int" for n in names))
+    cut = remove_repeats(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in cut] == [(1, passage, *range(6)), (2, "Before it: ", *range(6))]
