@@ -22,7 +22,10 @@ from casetrail.session import fresh_dir
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = train_quality_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_quality(docs.drop("score", "predicted"), model).where("predicted = 1").select(*docs.columns)
+    # Columns of any name stay apart from the scores.
+    packed = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    good = score_quality(packed, model).where("predicted = 1")
+    return good.select(*[F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +46,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Turn each text into token ids, with the bytes of the text behind each."""
-    return encode_documents(docs, tokenizer_file(), spans=True)
+    return encode_documents(docs, tokenizer_file(), spans=True, forget=True)
 
 
 STAGES = [
