@@ -4,8 +4,7 @@ One header line, comma separators, UTF-8, LF line ends, an empty field for
 NULL, and fields holding a comma, quote or line break quoted with doubled
 quotes. Edge spaces and backslashes are written as they are.
 
-By default a CSV is written as a folder of part files, in parallel. The
-legacy download is a single file: it is written by one task after a shuffle
+A download is a single file: it is written by one task after a shuffle
 (the upstream work stays parallel), into a staging folder, and renamed to
 its final name only once complete.
 """
@@ -52,11 +51,6 @@ READ_OPTIONS = {
 }
 
 
-def write_csv_dir(df: DataFrame, path: str) -> None:
-    """``df`` as a folder of CSV part files, each with a header."""
-    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
-
-
 def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8",
                    order_by: list[str] | None = None, columns: Sequence[Column | str] | None = None, replace: bool = False) -> int:
     """``df`` as one CSV file at ``path``; returns the number of rows written.
