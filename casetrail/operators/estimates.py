@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.timestamps import month_of
 
-# HyperLogLog++ relative standard deviation: 1%, so a 5% error is a
-# five-sigma event for every group.
-
 # Completion hours are counted in buckets that are this much wider each time;
 # a bucket's middle is then within 0.25% of every value in it.
 BUCKET_RATIO = 1.005
