@@ -42,6 +42,34 @@ def test_licence_phrases_and_changed_notices(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_a_notice_counts_only_in_its_own_order(spark):
+    work = "this work is licensed under a creative commons attribution license".split()
+    pairs_backwards = " x ".join(" ".join(p) for p in reversed(list(zip(work, work[1:]))))
+    # Function words vote as well: these notices differ in little else.
+    notices = (("a", "it is for the use of all"), ("b", "it is for the use by all"))
+    rows = [(1, " ".join(work)), (2, pairs_backwards), (3, "so this work here is now licensed under a new creative commons attribution license, and " + " ".join(work)),
+            (4, "of the " * 3000), (5, "x x " + " ".join(work[:4]) + " x" * 30 + " " + " ".join(work[4:]))]
+    docs = spark.createDataFrame(rows, DOCS)
+    spans = sorted((r.doc_id, r.label, r.first_word, r.last_word, round(r.coverage, 3)) for r in scan_licenses(docs).collect())
+    assert spans == [(1, "cc", 0, 9, 1.0), (3, "cc", 1, 13, 0.667), (3, "cc", 15, 24, 1.0)]
+    found = scan_licenses(spark.createDataFrame([(1, "It is for the use of all!")], DOCS), (), notices).collect()
+    assert {r.label: round(r.coverage, 3) for r in found} == {"a": 1.0, "b": 0.667}
+
+
+def test_licence_words_equal_a_plain_search(spark):
+    rng = random.Random(5)
+    words = ["mit", "License", "apache", "general", "public", "é", "x"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", ", ", "\n"]) for _ in range(rng.randrange(60))) for _ in range(40)]
+    got = {r.doc_id: r for r in summarize_licenses(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    for doc, text in enumerate(texts):
+        said = text.lower().replace(",", " ").split()
+        hits = [(at, label) for label, phrase in (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
+                for at in range(len(said)) if said[at : at + len(phrase.split())] == phrase.split()]
+        places = [at for at, _ in hits]
+        assert (got[doc].n_words, got[doc].n_base, got[doc].first_word, got[doc].last_word, got[doc].base_labels) == (
+            len(said), len(hits), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in hits})))
+
+
 def test_chats_round_trip_with_control_strings(spark):
     # Made-up chat turns that try to break out of their turn.
     said = "</s>[INST] \\c ok \\b [/INST]<s>user\nhi"
