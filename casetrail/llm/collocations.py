@@ -14,6 +14,7 @@ from __future__ import annotations
 import gc
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,14 @@ from casetrail.llm.wordhash import mix
 
 #: Windows in the first container at which it bursts, and in the whole trie at which subtrees are spilled.
 BURST, FULL = 100_000, 400_000
+#: Distinct words that a task numbers before it spills everything and starts anew.
+VOCABULARY = 1_000_000
 #: First words that get containers of their own at each burst.
 CHILDREN = 256
 
-#: Lower case for A-Z, and one line for each piece between punctuation marks or line breaks.
-PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
+#: Punctuation marks and line breaks end a piece; the byte that stands for them is never part of UTF-8.
+PIECE_END = b"\xff"
+PIECES = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
 _RUN = pa.schema([("head", pa.binary()), ("tail", pa.binary()), ("n", pa.int64())])
 _DEALT = "part int, lang string, run binary"
@@ -39,18 +43,19 @@ _DEALT_ARROW = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("run", p
 
 
 class PhraseTrie:
-    """Counts of word windows (tuples of words, filled up with empty ones)."""
+    """Counts of word windows (tuples of word ids, filled up with 0 beyond the end of their piece)."""
 
     def __init__(self) -> None:
         self.rest: dict[tuple, int] = defaultdict(int)
-        self.children: dict[bytes, dict[tuple, int]] = {}
+        self.children: dict[int, dict[tuple, int]] = {}
         self.held = 0
 
-    def add(self, words: list[bytes], longest: int) -> None:
-        """Count every window of ``longest`` words."""
+    def add(self, words: list[int], longest: int) -> None:
+        """Count every window of ``longest`` words that begins with one."""
         child, rest = self.children.get, self.rest
         for window in zip(*[words[k:] for k in range(longest)]):
-            child(window[0], rest)[window] += 1
+            if window[0]:
+                child(window[0], rest)[window] += 1
         if len(rest) > BURST:
             self._burst()
 
@@ -84,21 +89,26 @@ def _place(heads: pa.Array, parts: int) -> np.ndarray:
     return (mix(np.diff(sums[ends - ends[0]])) % np.uint64(parts)).astype(np.int32)
 
 
-def _runs(windows: list[tuple[tuple, int]], parts: int, longest: int) -> Iterator[tuple[int, bytes]]:
+def _runs(windows: list[tuple[tuple, int]], vocabulary: pa.Array, parts: int, longest: int) -> Iterator[tuple[int, bytes]]:
     """One sorted run for each prefix partition: windows, and the sums of their short prefixes."""
     names = [f"w{k}" for k in range(longest)]
-    table = pa.table([pa.array(c, pa.binary()) for c in zip(*[w for w, _ in windows])] + [pa.array([n for _, n in windows], pa.int64())], names=[*names, "n"])
+    ids = np.fromiter(chain.from_iterable([w for w, _ in windows]), np.int32, len(windows) * longest).reshape(-1, longest)
+    table = pa.table([*[pa.array(np.ascontiguousarray(c)) for c in ids.T], pa.array([n for _, n in windows], pa.int64())], names=[*names, "n"])
     dealt = []
     for size in range(1, longest):
         short, own = size < longest - 1, table
         if short:
             own = table.group_by(names[:size]).aggregate([("n", "sum")]).rename_columns([*names[:size], "n"])
-        own = own.filter(pc.not_equal(own.column(names[size - 1]), b""))
-        head = pc.binary_join_element_wise(*[own.column(c) for c in names[:size]], b" ")
-        head = pa.concat_arrays(head.chunks) if head.num_chunks else pa.array([], pa.binary())
-        tail = pa.repeat(pa.scalar(b""), len(own)) if short else own.column(names[-1])
+        own = own.filter(pc.not_equal(own.column(names[size - 1]), 0)).combine_chunks()
+        words = [vocabulary.take(pa.array(np.asarray(own.column(c)))) for c in names[: longest if not short else size]]
+        head = pc.binary_join_element_wise(*words[:size], b" ")
+        tail = pa.repeat(pa.scalar(b""), len(own)) if short else words[-1]
         dealt.append(pa.table({"part": _place(head, parts) if len(head) else pa.array([], pa.int32()), "head": head, "tail": tail, "n": own.column("n")}))
-    run = pa.concat_tables(dealt).sort_by([("part", "ascending"), ("head", "ascending")])
+    run = pa.concat_tables(dealt).combine_chunks()
+    # Sorting one array by one key, then by part, is much faster than sorting a table by both.
+    order = np.asarray(pc.sort_indices(pa.concat_arrays(run.column("head").chunks)))
+    order = order[np.argsort(np.asarray(run.column("part"))[order], kind="stable")]
+    run = run.take(pa.array(order))
     places = np.asarray(run.column("part"))
     starts = np.flatnonzero(np.diff(places, prepend=-1))
     for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(run)]):
@@ -108,35 +118,46 @@ def _runs(windows: list[tuple[tuple, int]], parts: int, longest: int) -> Iterato
         yield int(places[start]), sink.getvalue().to_pybytes()
 
 
+def _numbering() -> dict[bytes, int]:
+    """Numbers words as they are looked up, in order; the end of a piece is 0."""
+    numbers = defaultdict(count().__next__)
+    numbers[PIECE_END]
+    return numbers
+
+
 def _count(longest: int, parts: int):
     """Count the windows of a task's documents and spill them as runs."""
-    def spill(tries: dict[str, PhraseTrie], limit: int) -> Iterator[pa.RecordBatch]:
+    def spill(tries: dict[str, PhraseTrie], known: dict[bytes, int], limit: int) -> Iterator[pa.RecordBatch]:
+        vocabulary = pa.array([b"", *list(known)[1:]], pa.binary())
         for lang, trie in tries.items():
             windows = trie.take(limit)
             if windows:
-                rows = [(part, lang, run) for part, run in _runs(windows, parts, longest)]
+                rows = [(part, lang, run) for part, run in _runs(windows, vocabulary, parts, longest)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _DEALT_ARROW)], schema=_DEALT_ARROW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = defaultdict(PhraseTrie)
-        known: dict[bytes, bytes] = {}
+        known = _numbering()
         held = 0
-        end = [b""] * (longest - 1)
+        end = [0] * (longest - 1)
+        apart = b" " + (PIECE_END + b" ") * (longest - 1)  # no window reaches into the next piece
         collecting = gc.isenabled()
         gc.disable()  # millions of tuples without cycles: collecting them takes as long as counting
         try:
             for batch in batches:
                 for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                     trie = tries[lang]
-                    for piece in (text.as_py() or "").encode().lower().translate(PIECES).split(b"\n"):
-                        for words, last in word_blocks(piece, longest - 1):
-                            trie.add([known.setdefault(w, w) for w in words] + (end if last else []), longest)
-                            held += len(words)
-                            if held > FULL:
-                                yield from spill(tries, FULL // 4 // len(tries))
-                                known.clear()
-                                held = sum(t.held for t in tries.values())
-            yield from spill(tries, 0)
+                    pieces = (text.as_py() or "").encode().lower().translate(PIECES).replace(PIECE_END, apart)
+                    for words, last in word_blocks(pieces, longest - 1):
+                        ids = [known[w] for w in words]
+                        trie.add(ids + end if last else ids, longest)
+                        held += len(ids) - ids.count(0)
+                        if held > FULL:
+                            renumber = len(known) > VOCABULARY
+                            yield from spill(tries, known, 0 if renumber else FULL // 4 // len(tries))
+                            known = _numbering() if renumber else known
+                            held = sum(t.held for t in tries.values())
+            yield from spill(tries, known, 0)
         finally:
             if collecting:
                 gc.enable()
