@@ -4,8 +4,8 @@ Every string of ``length`` bytes is assigned to an anchor, the smallest hash of
 the short strings inside it. Equal strings have equal anchors, so neighbouring
 strings with one anchor travel as one segment to the anchor's bucket. There,
 segments that are equal as a whole are settled at once; those that share an anchor
-but differ are put into one text, whose suffix array and common prefixes show
-which strings they have in common.
+but differ are put into one text, whose suffix array and common prefixes show which
+strings they have in common. It is sorted only as deep as the strings are long.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from casetrail.llm.wordhash import BLOCK, mix, text_buffer
 
 #: Bytes of the short strings that serve as anchors.
 ANCHOR_BYTES = 20
-#: An anchor with more different segments than this has its strings dealt one by one.
-CROWDED = 2048
 #: Segment bytes whose suffixes are sorted at once, or those of one anchor.
 SORTED_BYTES = 1 << 20
+#: An anchor with more different segments than this, of some 64 bytes each, fills more than one sort.
+#: Its strings are dealt one by one, which takes over ten times the bytes.
+CROWDED = SORTED_BYTES // 64
 #: Text bytes that are prepared at once; repeats among them are settled there.
 SLICE_BYTES = 3 << 20
 
@@ -247,21 +248,14 @@ def repeated_strings(docs: np.ndarray, sizes: np.ndarray, data: np.ndarray, leng
 
     ``data`` holds the segments one after the other; ``docs`` and ``sizes`` have one value for each.
     """
-    ends = np.cumsum(sizes)
-    # Symbols: 0 ends the text, 1 each segment, bytes follow.
-    text = np.zeros(len(data) + len(sizes) + 1, np.int16)
-    text[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)] = data.astype(np.int16) + 2
-    text[ends + np.arange(len(sizes))] = 1
-    order = suffix_array(text)
-    segment = np.searchsorted(ends + np.arange(len(sizes)), order)
-    whole = (segment < len(sizes)) & (order + length <= (ends + np.arange(len(sizes)))[np.minimum(segment, len(sizes) - 1)])
-    order, segment = order[whole], segment[whole]
-    starts = order - segment
-    classes = np.flatnonzero(common_prefixes(data, starts, length) < length)
+    segment = np.repeat(np.arange(len(sizes)), sizes)
+    starts = np.flatnonzero(np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data)) >= length)
     if not len(starts):
         return starts
-    least = np.minimum.reduceat(docs[segment], classes)
-    return starts[docs[segment] > np.repeat(least, np.diff(np.append(classes, len(starts))))]
+    order = suffix_array(data, starts, length)
+    classes = np.flatnonzero(common_prefixes(data, order, length) < length)
+    own = docs[segment[order]]
+    return order[own > np.repeat(np.minimum.reduceat(own, classes), np.diff(np.append(classes, len(order))))]
 
 
 def _compare(length: int):

@@ -1,108 +1,36 @@
-"""Suffix arrays by induced sorting, in array operations.
+"""Suffix arrays of byte strings, in array operations.
 
-Suffixes are classified as smaller or larger than their right neighbour. The
-leftmost smaller ones are sorted first, by the order of the substrings between
-them; all others follow from these in two sweeps over the buckets of first
-symbols. A sweep handles the entries of a bucket together, not one by one.
+Suffixes are sorted by eight bytes at a time, and only those that still agree are
+sorted on. So the time depends on how far the order is needed, not only on the
+length of the text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Sweep a reduced text only if its buckets hold this many suffixes on average.
-LEAST_PER_BUCKET = 64
 
+def suffix_array(data: np.ndarray, starts: np.ndarray | None = None, depth: int | None = None) -> np.ndarray:
+    """The starts of the suffixes of ``data`` in order.
 
-def _smaller(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next one; the last counts as smaller."""
-    turns = np.flatnonzero(text[1:] != text[:-1])
-    lengths = np.diff(np.concatenate(([-1], turns)))
-    return np.append(np.repeat(text[turns] < text[turns + 1], lengths), True)
-
-
-def _sweep(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Induce the order of all suffixes from that of the leftmost smaller ones."""
-    found = np.full(len(text), -1)
-    lms = lms[np.argsort(text[lms], kind="stable")]
-    seeds = np.searchsorted(text[lms], np.arange(len(bounds)))
-
-    def place(part: np.ndarray, kind: bool, free: np.ndarray, step: int) -> None:
-        before = part[part > 0] - 1
-        before = before[smaller[before] == kind]
-        symbols = text[before]
-        order = np.argsort(symbols, kind="stable")
-        before, symbols = before[order], symbols[order]
-        starts = np.flatnonzero(np.concatenate(([True], symbols[1:] != symbols[:-1])))[: len(symbols)]
-        counts = np.diff(np.append(starts, len(symbols)))
-        found[free[symbols] + step * (np.arange(len(symbols)) - np.repeat(starts, counts))] = before
-        free[symbols[starts]] += step * counts
-
-    used = np.flatnonzero(np.diff(bounds))
-    free = bounds[:-1].copy()
-    for symbol in used:
-        at = bounds[symbol]
-        while at < free[symbol]:
-            at, part = free[symbol], found[at : free[symbol]]
-            place(part, False, free, 1)
-        place(lms[seeds[symbol] : seeds[symbol + 1]], False, free, 1)
-    larger_end, free = free, bounds[1:] - 1
-    found[0] = len(text) - 1
-    for symbol in used[:0:-1]:
-        at = bounds[symbol + 1] - 1
-        while at > free[symbol]:
-            at, part = free[symbol], found[free[symbol] + 1 : at + 1][::-1]
-            place(part, True, free, -1)
-        place(found[bounds[symbol] : larger_end[symbol]][::-1], True, free, -1)
-    return found
-
-
-def _by_doubling(names: np.ndarray) -> np.ndarray:
-    """The suffix order of a text with many symbols, by sorting pairs of ranks of doubling length."""
-    rank, step = names.astype(np.int64), 1
-    while True:
-        pairs = rank * (len(rank) + 1)
-        pairs[:-step] += rank[step:] + 1
-        order = np.argsort(pairs, kind="stable")
-        fresh = np.concatenate(([0], np.cumsum(np.diff(pairs[order]) != 0)))
-        rank = np.empty_like(rank)
-        rank[order] = fresh
-        if fresh[-1] == len(rank) - 1:
-            return order
-        step *= 2
-
-
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of ``text`` in order. Its last symbol must be 0 and occur once."""
-    text = text.astype(np.int64)
-    if len(text) < 2:
-        return np.arange(len(text))
-    smaller = _smaller(text)
-    lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    bounds = np.concatenate(([0], np.cumsum(np.bincount(text))))
-    order = _sweep(text, smaller, lms, bounds)
-    is_lms = np.zeros(len(text), bool)
-    is_lms[lms] = True
-    order = order[is_lms[order]]
-    # Name the substrings from one leftmost smaller suffix to the next.
-    place = np.empty(len(text), np.int64)
-    place[lms] = np.arange(len(lms))
-    lengths = np.diff(np.append(lms, len(text) - 1)) + 1
-    own = lengths[place[order]]
-    differ = np.concatenate(([True], own[1:] != own[:-1]))
-    same = np.flatnonzero(~differ)
-    if len(same):
-        starts = np.concatenate(([0], np.cumsum(own[same])[:-1]))
-        inside = np.arange(own[same].sum()) - np.repeat(starts, own[same])
-        apart = text[np.repeat(order[same], own[same]) + inside] != text[np.repeat(order[same - 1], own[same]) + inside]
-        differ[same] = np.logical_or.reduceat(apart, starts)
-    names = np.empty(len(lms), np.int64)
-    names[place[order]] = np.cumsum(differ) - 1
-    n_names = int(names.max()) + 1
-    if n_names < len(lms):
-        reduced = suffix_array(names) if len(lms) > LEAST_PER_BUCKET * n_names else _by_doubling(names)
-        order = lms[reduced]
-    return _sweep(text, smaller, order, bounds)
+    Only the suffixes at ``starts`` are sorted, if given, and only by their first
+    ``depth`` bytes. A suffix that ends before is compared as if zeros followed.
+    """
+    depth = len(data) if depth is None else depth
+    order = np.arange(len(data)) if starts is None else starts.copy()
+    words = np.ndarray((len(data) + 1,), ">u8", np.concatenate((data.astype(np.uint8), np.zeros(8, np.uint8))), strides=(1,))
+    differs = np.zeros(len(order) + 1, bool)  # from the suffix before
+    differs[[0, -1]] = True
+    for done in range(0, depth, 8):
+        tied = np.flatnonzero(~differs[1:] | ~differs[:-1])
+        if not len(tied):
+            break
+        own = order[tied]
+        key = words[np.minimum(own + done, len(data))].astype(np.uint64) >> np.uint64(8 * max(0, done + 8 - depth))
+        by = np.lexsort((key, np.cumsum(differs[tied]))) if done else np.argsort(key)
+        order[tied], key = own[by], key[by]
+        differs[tied[1:]] |= key[1:] != key[:-1]
+    return order
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:

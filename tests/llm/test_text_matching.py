@@ -92,6 +92,14 @@ def test_suffix_order():
         assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda i: data[i:])
 
 
+@pytest.mark.parametrize("depth", [3, 8, 20])
+def test_suffixes_are_sorted_only_as_deep_as_asked(depth):
+    text = np.tile(np.random.default_rng(5).integers(97, 99, 40), 6).astype(np.uint8)
+    data, starts = text.tobytes(), np.arange(0, 200, 3)
+    order = suffix_array(text, starts, depth)
+    assert sorted(order) == starts.tolist() and [data[i : i + depth] for i in order] == sorted(data[i : i + depth] for i in starts)
+
+
 @pytest.mark.parametrize("crowded", [2048, 1])
 def test_repeated_text(spark, docs, crowded):
     owner, want = {}, {}
