@@ -2,9 +2,10 @@
 
 Documents are indexed in shards of some megabytes, each an inverted index in a few
 packed arrays. Queries run against all shards in blocks of bounded size. In a
-shard, a query's rarer terms are scored first; the frequent ones only for
-documents whose upper bound, from block maxima, reaches the k-th best score so
-far. All shards use the same corpus statistics, so merging their best documents
+shard, a query's rarer terms are scored by their postings. What the frequent ones
+add is first bounded for many queries at once, by a matrix product in single
+precision; only documents whose bound reaches the k-th best score so far are scored
+exactly. All shards use the same corpus statistics, so merging their best documents
 gives the exact result.
 """
 
@@ -27,9 +28,9 @@ SHARD_BYTES = 16 << 20
 #: Query text bytes that are sent to all shards at once.
 QUERY_BLOCK_BYTES = 16 << 20
 #: Terms in more than this share of the documents are scored last.
-FREQUENT = 0.02
-#: Documents that share one upper bound.
-DOCUMENT_BLOCK = 64
+FREQUENT = 0.05
+#: Queries whose bounds are computed at once.
+QUERY_LOT = 256
 #: Scores are compared after rounding to this many decimals, so that copies tie.
 DECIMALS = 6
 #: Parts into which vectors over the query terms are cut for summing and merging.
@@ -123,34 +124,45 @@ class _Shard:
         self.starts, self.counts = _postings(shard["terms"], vocabulary, shard["counts"])
         times = shard["times"].astype(float)
         self.impacts = times * (K1 + 1) / (times + K1 * (1 - B + B * shard["lengths"][self.places] / mean_length))
-        blocks = -(-len(self.docs) // DOCUMENT_BLOCK)
         self.row = np.cumsum(frequent) - 1
-        self.dense = np.zeros((int(frequent.sum()), blocks * DOCUMENT_BLOCK))
+        self.dense = np.zeros((int(frequent.sum()), len(self.docs)))
         for row, term in enumerate(np.flatnonzero(frequent)):
             own = slice(self.starts[term], self.starts[term] + self.counts[term])
             self.dense[row, self.places[own]] = self.impacts[own]
-        self.maxima = self.dense.reshape(len(self.dense), blocks, DOCUMENT_BLOCK).max(2, initial=0)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, frequent: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of the shard's k best documents for one query."""
+        self.rough = self.dense.astype(np.float32)
+
+    def frequent_bounds(self, queries: list[np.ndarray], weights: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """For each query and document, at least what the query's frequent terms add to the score."""
+        matrix = np.zeros((len(queries), len(self.rough)), np.float32)
+        for row, terms in zip(matrix, queries):
+            common = terms[frequent[terms]]
+            row[self.row[common]] = weights[common]
+        # No summand is negative, so each rounding takes away at most this share.
+        return (matrix @ self.rough) * np.float32(1 + (len(self.rough) + 8) * np.finfo(np.float32).eps)
+
+    def search(self, terms: np.ndarray, bounds: np.ndarray, weights: np.ndarray, frequent: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the shard's k best documents for one query, without those that score below ``least``.
+
+        ``bounds`` has the query's row of :meth:`frequent_bounds`.
+        """
         rare = terms[~frequent[terms] & (self.counts[terms] > 0)]
         counts = self.counts[rare]
         own = np.arange(counts.sum()) + np.repeat(self.starts[rare] - np.cumsum(counts) + counts, counts)
         scores = np.bincount(self.places[own], np.repeat(weights[rare], counts) * self.impacts[own], len(self.docs))
         common = terms[frequent[terms]]
         rows, weight = self.row[common], weights[common]
-        bounds = scores + np.repeat(weight @ self.maxima[rows], DOCUMENT_BLOCK)[: len(scores)]
+        bounds = scores + bounds
 
         def whole(places: np.ndarray) -> np.ndarray:
             return np.round(scores[places] + (weight[:, None] * self.dense[np.ix_(rows, places)]).sum(0), DECIMALS)
 
         # The likeliest documents set the score that all others' bounds must reach.
-        probe = np.argpartition(-bounds, k - 1)[:k] if len(bounds) > k else np.arange(len(bounds))
-        least = whole(probe).min(initial=np.inf) if len(bounds) > k else 0.0
+        if len(bounds) > k:
+            least = max(least, whole(np.argpartition(-bounds, k - 1)[:k]).min())
         places = np.flatnonzero((bounds >= least - 10.0 ** (1 - DECIMALS)) & (bounds > 0))
         total = whole(places)
         best = _best(total, self.docs[places], k)
-        best = best[total[best] > 0]
+        best = best[(total[best] > 0) & (total[best] >= least)]
         return places[best], total[best]
 
 
@@ -166,13 +178,17 @@ def _search_block(index: DataFrame, queries: list, n_docs: int, mean_length: flo
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights, frequent, ids, coded = shared.value
         found: list[list[np.ndarray]] = [[] for _ in range(RANGES)]
+        least = np.zeros(len(ids))  # the k-th best score that each query has reached in a shard
         for arrays in _shards(batches):
             shard = _Shard(arrays, vocabulary, frequent, mean_length)
-            for n, (query, own) in enumerate(zip(ids, coded)):
-                places, scores = shard.search(own, weights, frequent, k)
-                rows = np.empty(len(places), _FOUND)
-                rows["query"], rows["doc"], rows["score"] = query, shard.docs[places], scores
-                found[n % RANGES].append(rows)
+            for lot in range(0, len(ids), QUERY_LOT):
+                for n, bounds in enumerate(shard.frequent_bounds(coded[lot : lot + QUERY_LOT], weights, frequent), lot):
+                    places, scores = shard.search(coded[n], bounds, weights, frequent, k, least[n])
+                    if len(places) == k:
+                        least[n] = scores[-1]
+                    rows = np.empty(len(places), _FOUND)
+                    rows["query"], rows["doc"], rows["score"] = ids[n], shard.docs[places], scores
+                    found[n % RANGES].append(rows)
         data = [np.concatenate(rows).tobytes() if rows else b"" for rows in found]
         yield pa.RecordBatch.from_arrays([pa.array(range(RANGES), pa.int32()), pa.array(data, pa.binary())], schema=_PART_ARROW)
 

@@ -17,7 +17,7 @@ from casetrail.llm.components import components
 from casetrail.llm.decontaminate import find_passages, remove_passages
 from casetrail.llm.jaccard import keep_one_per_class, similarity_classes
 from casetrail.llm.repeats import find_repeats, remove_repeats, repeated_strings
-from casetrail.llm.search import search
+from casetrail.llm.search import _index, _Shard, _shards, search
 from casetrail.llm.suffixes import suffix_array
 
 DOCS = "doc_id bigint, text string, hits string"
@@ -184,6 +184,21 @@ def test_search_equals_scoring_everything(spark, docs):
     assert search(docs.limit(0), queries).count() == 0 and search(docs, queries.limit(0)).count() == 0
 
 
+def test_bounds_of_frequent_words_are_close():
+    texts = pa.table({"doc_id": list(range(300)), "text": [" ".join(f"w{k}" for k in range(40) if (n * 7 + k * k) % 5 < 3) for n in range(300)]})
+    arrays = next(_shards(_index(texts.to_batches())))
+    vocabulary, weights, frequent = arrays["terms"], np.linspace(0.1, 2, len(arrays["terms"])), np.ones(len(arrays["terms"]), bool)
+    shard = _Shard(arrays, vocabulary, frequent, 24.0)
+    queries = [np.arange(0, 40, step) for step in (1, 2, 3)]
+    bounds = shard.frequent_bounds(queries, weights, frequent)
+    exact = np.array([weights[q] @ shard.dense[q] for q in queries])
+    assert (bounds >= exact).all() and (bounds <= exact * 1.0001).all()
+    places, scores = shard.search(queries[0], bounds[0], weights, frequent, 5, 0.0)
+    assert np.allclose(scores, np.sort(exact[0])[:-6:-1], atol=1e-6)
+    again = shard.search(queries[0], bounds[0], weights, frequent, 5, scores[1])
+    assert again[0].tolist() == places[scores >= scores[1]].tolist()
+
+
 def test_columns_with_the_names_of_work_columns_survive(spark):
     passage = "this passage is long enough to be found again in another document of the table"
     names = ["covered", "different", "crowd", "repeats", "others", "score"]
