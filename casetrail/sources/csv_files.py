@@ -4,9 +4,9 @@ One header line, comma separators, UTF-8, LF line ends, an empty field for
 NULL, and fields holding a comma, quote or line break quoted with doubled
 quotes. Edge spaces and backslashes are written as they are.
 
-A download is a single file: it is written by one task after a shuffle
-(the upstream work stays parallel), into a staging folder, and renamed to
-its final name only once complete.
+A download is a single file: several tasks write its parts into a staging
+folder, the parts are joined in order, and the file gets its final name only
+once complete. A file of more than one input split is read by several tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casetrail.sources.fs import hadoop_path, replace_file
+from casetrail.sources.fs import hadoop_path, join_files, replace_file
+from casetrail.sources.large_csv import split_file
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -55,8 +56,7 @@ def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UT
                    order_by: list[str] | None = None, columns: Sequence[Column | str] | None = None, replace: bool = False) -> int:
     """``df`` as one CSV file at ``path``; returns the number of rows written.
 
-    With ``order_by`` the rows are written in that order (sorted inside the
-    single write task); ``columns`` picks the columns written, so an ordering
+    With ``order_by`` the rows are written in that order; ``columns`` picks the columns written, so an ordering
     column need not appear in the file. The file appears under its final name
     only when complete. An existing file raises, unless ``replace`` is set: then
     it stays until the new one is complete, and its content is kept beside it
@@ -68,23 +68,28 @@ def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UT
         raise FileExistsError(path)
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     obs = Observation("csv_rows")
-    single = df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(1)
-    if order_by:
-        single = single.sortWithinPartitions(*order_by)
-    if columns is not None:
-        single = single.select(*columns)
+    rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     options = {**WRITE_OPTIONS, "sep": sep, "encoding": encoding}
     staging_path, _ = hadoop_path(spark, staging)
     try:
-        single.write.mode("errorifexists").options(**options).csv(staging)
-        parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+        if order_by:
+            # Sorting reads its input twice, so the rows are computed before.
+            rows.write.parquet(f"{staging}/unsorted")
+            rows = spark.read.schema(df.schema).parquet(f"{staging}/unsorted").orderBy(*order_by)
+        if columns is not None:
+            rows = rows.select(*columns)
+        spark.createDataFrame([], rows.schema).coalesce(1).write.options(**options).csv(f"{staging}/header")
+        # Only the start of a UTF-16 file has a byte order mark.
+        inner = "UTF-16BE" if encoding.upper() == "UTF-16" else encoding
+        rows.write.options(**{**options, "header": "false", "encoding": inner}).csv(f"{staging}/rows")
+        parts = [path for folder in ("header", "rows") for path in _part_files(spark, f"{staging}/{folder}")]
+        join_files(spark, parts, f"{staging}/whole.csv")
+        whole, _ = hadoop_path(spark, f"{staging}/whole.csv")
         if fs.exists(final):
             if not replace:
                 raise FileExistsError(path)
-            replace_file(spark, parts[0].toString(), path, f"{path}.{uuid.uuid4().hex[:12]}.old")
-        elif not fs.rename(parts[0], final):
+            replace_file(spark, whole.toString(), path, f"{path}.{uuid.uuid4().hex[:12]}.old")
+        elif not fs.rename(whole, final):
             raise RuntimeError(f"could not publish {path}")
     finally:
         # The staging folder was made by this call; nothing else lives there.
@@ -93,10 +98,33 @@ def write_csv_file(df: DataFrame, path: str, sep: str = ",", encoding: str = "UT
     return int(obs.get["rows"])
 
 
+def _part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that tasks wrote to ``folder``, in the order of the partitions."""
+    path, fs = hadoop_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return [f"{folder}/{n}" for n in sorted((n for n in names if n.startswith("part-")), key=lambda n: int(n.split("-")[1]))]
+
+
+def _records(spark: SparkSession, path: str, schema: T.StructType, sep: str, encoding: str) -> DataFrame | None:
+    """``record_no`` and the values of a large file, read by several tasks; None if one task must read it."""
+    records = split_file(spark, path, sep, encoding)
+    if records is None:
+        return None
+    # Positions as names, as headers may repeat.
+    named = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(schema)])
+    options = {**READ_OPTIONS, "header": "false", "sep": sep, "lineSep": "\n"}
+    values = records.where("record_no > 1 AND length(text) > 0").select(
+        "record_no", F.from_csv(F.decode("text", encoding), named.simpleString()[7:-1].replace(":", " "), options).alias("values"))
+    return values.select("record_no", *[F.col(f"values.c{i}").alias(f.name) for i, f in enumerate(schema)])
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
              encoding: str = "UTF-8") -> DataFrame:
     """A CSV file or folder read with a declared schema; an empty field reads
     as NULL."""
+    records = _records(spark, path, schema, sep, encoding)
+    if records is not None:
+        return records.select(*[F.col(f"`{f.name}`") for f in schema])
     return spark.read.schema(schema).options(**{**READ_OPTIONS, "sep": sep, "encoding": encoding}).csv(path)
 
 
@@ -114,10 +142,18 @@ def read_header(spark: SparkSession, path: str, sep: str = ",", encoding: str =
 def read_csv_lines(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """One CSV file as text under its own header, with ``line_no`` in file order.
 
-    A file with quoted line breaks can't be split, so one task reads it and
-    the ids it hands out follow the lines.
     """
     options = {**READ_OPTIONS, "sep": sep, "encoding": encoding}
     header = spark.read.options(**options).csv(path).columns
-    return read_csv_text(spark, path, header, sep, encoding).select(
-        F.monotonically_increasing_id().alias("line_no"), *[F.col(f"`{c}`") for c in header])
+    return read_numbered(spark, path, header, sep, encoding)
+
+
+def read_numbered(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """One CSV file as text, with ``line_no`` in file order."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    records = _records(spark, path, schema, sep, encoding)
+    if records is not None:
+        return records.withColumnRenamed("record_no", "line_no")
+    # One task reads the file, so the ids it hands out follow the lines.
+    return read_csv_text(spark, path, columns, sep, encoding).select(
+        F.monotonically_increasing_id().alias("line_no"), *[F.col(f"`{c}`") for c in columns])

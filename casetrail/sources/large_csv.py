@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casetrail.sources.fs import hadoop_path
+
 _COUNTS = "at bigint, lines bigint, marks bigint, outside bigint"
 _PIECES = "record_no bigint, first_line bigint, at bigint, whole boolean, text binary"
 _PIECES_ARROW = pa.schema([("record_no", pa.int64()), ("first_line", pa.int64()), ("at", pa.int64()), ("whole", pa.bool_()), ("text", pa.binary())])
@@ -86,6 +88,48 @@ def _cut(starts: dict[int, tuple[int, int, int]]):
     return run
 
 
+def _odd_marks(sep: str):
+    """Whether a byte range has quotation marks that don't enclose a whole value, if it starts outside or inside of one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list[int]] = {}
+        for at, part in _by_range(batches):
+            own = found.setdefault(at, [0, 0, 0])
+            # A line break around each line, so that every mark has neighbours.
+            data = np.frombuffer(b"\n" + b"\n".join(part.column("value").to_pylist()) + b"\n", np.uint8)
+            marks = np.flatnonzero(data == ord('"'))
+            opens = np.isin(data[marks - 1], [ord(sep), ord("\n"), ord('"')])
+            closes = np.isin(data[marks + 1], [ord(sep), ord("\n"), ord('"')])
+            first = (np.arange(len(marks)) + own[0]) % 2 == 0
+            own[1] += int((~np.where(first, opens, closes)).sum())
+            own[2] += int((~np.where(first, closes, opens)).sum())
+            own[0] += len(marks)
+        yield pa.RecordBatch.from_pydict({"at": list(found), **{c: [v[k] for v in found.values()] for k, c in enumerate(("marks", "outside", "inside"))}},
+                                         schema=pa.schema([(c, pa.int64()) for c in ("at", "marks", "outside", "inside")]))
+
+    return run
+
+
+def split_file(spark: SparkSession, path: str, sep: str, encoding: str) -> DataFrame | None:
+    """``record_no``, from 1 for the header, and the bytes of each record of a large file.
+
+    None for a folder, a file of one input split, and one whose records can't be told
+    apart by LF and quotation marks alone: with other line ends, another kind of
+    encoding, or quotation marks inside plain values.
+    """
+    file, fs = hadoop_path(spark, path)
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if not fs.exists(file) or not fs.getFileStatus(file).isFile() or fs.getFileStatus(file).getLen() <= limit:
+        return None
+    if len(sep) != 1 or encoding.upper() not in ("UTF-8", "ISO-8859-1", "US-ASCII") or b"\r" in bytes(_lines(spark, path).where("at = 0").head().value):
+        return None
+    marks = 0
+    for r in sorted(_lines(spark, path).mapInArrow(_odd_marks(sep), "at bigint, marks bigint, outside bigint, inside bigint").collect(), key=lambda r: r["at"]):
+        if r["inside" if marks % 2 else "outside"]:
+            return None
+        marks += r["marks"]
+    return None if marks % 2 else _file_records(spark, path).select("record_no", "text")
+
+
 def split_record(record: str, sep: str = ",") -> list[str | None]:
     """The values of one record; doubled quotation marks stand for one, and an empty value is None."""
     field = re.compile(rf'(?:"([^"]*(?:""[^"]*)*)"|(?!")([^{re.escape(sep)}]*))(?:{re.escape(sep)}|\Z)')
@@ -103,14 +147,8 @@ def split_record(record: str, sep: str = ",") -> list[str | None]:
         at = found.end()
 
 
-def read_large_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
-    """The records of one CSV file as text, read by several tasks.
-
-    Adds ``record_no``, from 1 without the header, and ``first_line``, the line of the
-    file on which a record starts. ``encoding`` must write quotation marks, separators
-    and LF as single ASCII bytes, as UTF-8 and Latin-1 do. A record with more or fewer
-    values than the header raises.
-    """
+def _file_records(spark: SparkSession, path: str) -> DataFrame:
+    """Number, first line and bytes of each record, the header included."""
     lines = _lines(spark, path)
     starts, marks, line, record = {}, 0, 0, 0
     # One row for each byte range of the file.
@@ -124,7 +162,18 @@ def read_large_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str
     joined = pieces.where("NOT whole").groupBy("record_no").agg(
         F.max("first_line").alias("first_line"), F.array_sort(F.collect_list(F.struct("at", "text"))).alias("parts"))
     joined = joined.select("record_no", "first_line", F.expr("aggregate(slice(parts, 2, size(parts)), parts[0].text, (a, p) -> concat(a, X'0A', p.text))").alias("text"))
-    records = pieces.where("whole").select("record_no", "first_line", "text").unionByName(joined)
+    return pieces.where("whole").select("record_no", "first_line", "text").unionByName(joined)
+
+
+def read_large_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """The records of one CSV file as text, read by several tasks.
+
+    Adds ``record_no``, from 1 without the header, and ``first_line``, the line of the
+    file on which a record starts. ``encoding`` must write quotation marks, separators
+    and LF as single ASCII bytes, as UTF-8 and Latin-1 do. A record with more or fewer
+    values than the header raises.
+    """
+    records = _file_records(spark, path)
     header = split_record(_header(spark, path).decode(encoding), sep)
     schema = T.StructType([T.StructField("record_no", T.LongType()), T.StructField("first_line", T.LongType()), *[T.StructField(c, T.StringType()) for c in header]])
 

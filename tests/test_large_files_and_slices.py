@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from casetrail.operators.history import type_legacy
 from casetrail.plans.refresh import step_part
 from casetrail.sources import landing
+from casetrail.sources.csv_files import read_csv_lines, read_csv_text, write_csv_file
 from casetrail.sources.large_csv import read_large_csv, split_record
 from casetrail.sources.snapshots import SnapshotStore
 from casetrail.sources.tables import Tables
@@ -54,6 +55,30 @@ def test_large_csv(spark, tmp_path, size):
     assert sorted(got) == want
 
 
+@pytest.mark.parametrize("odd", [False, True])
+def test_large_file_is_written_and_read_by_several_tasks(spark, tmp_path, odd):
+    draw = random.Random(6)
+    pieces = ["a", "é", ",", '"', "\n", "\r", " ", "NA", "\\", "long text " * 9]
+    rows = [(n, *["".join(draw.choices(pieces, k=draw.randrange(1, 6))) for _ in range(2)]) for n in range(400)]
+    table = spark.createDataFrame(draw.sample(rows, len(rows)), "n int, a string, b string").repartition(5)
+    path = str(tmp_path / "history.csv")
+    assert write_csv_file(table, path, order_by=["n"], columns=["a", "b"]) == len(rows)
+    if odd:  # a mark inside a plain value, as in a file edited by hand
+        text, path = (tmp_path / "history.csv").read_bytes(), str(tmp_path / "edited.csv")
+        (tmp_path / "edited.csv").write_bytes(text + b'5" pipe,x\n')
+    want = [r[1:] for r in rows] + [('5" pipe', "x")] * odd
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        table = read_csv_lines(spark, path)
+        assert (table.rdd.getNumPartitions() > 1) != odd
+        assert [(r.a, r.b) for r in sorted(table.collect(), key=lambda r: r.line_no)] == want
+        assert sorted(map(tuple, read_csv_text(spark, path, ["x.y", "b"]).collect())) == sorted(want)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_even_slices(spark, sf001, tmp_path):
     steps, start, end = Tables(spark, sf001).steps, dt.date(2025, 1, 1), dt.date(2025, 12, 21)
     slices = landing.land_evenly(steps, str(tmp_path / "steps"), start, end).orderBy("month", "first_step_id").collect()
