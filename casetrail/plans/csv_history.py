@@ -67,8 +67,7 @@ def refresh_csv_file(spark: SparkSession, export: DataFrame, path: str, sep: str
         if exists(spark, path):
             header = csv_files.read_header(spark, path, sep, encoding)
             names = _names(header)
-            text = csv_files.read_csv_text(spark, path, names, sep, encoding)
-            old = text.select(F.monotonically_increasing_id().alias("line_no"), *names)
+            old = csv_files.read_numbered(spark, path, names, sep, encoding)
         else:
             names = HISTORY_COLUMNS
             header = [TO_LEGACY.get(c, c) for c in names] if original_headers else names
