@@ -79,6 +79,20 @@ def test_large_file_is_written_and_read_by_several_tasks(spark, tmp_path, odd):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_large_file_with_semicolons_and_latin_letters(spark, tmp_path):
+    rows = [(f"não; {n}", "linha\n" * (n % 3) + "é") for n in range(300)]
+    path = str(tmp_path / "historico.csv")
+    write_csv_file(spark.createDataFrame(rows, "texto string, `a.b` string"), path, sep=";", encoding="ISO-8859-1")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        table = read_csv_text(spark, path, ["texto", "a.b"], ";", "ISO-8859-1")
+        assert table.rdd.getNumPartitions() > 1 and sorted(map(tuple, table.collect())) == sorted(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_even_slices(spark, sf001, tmp_path):
     steps, start, end = Tables(spark, sf001).steps, dt.date(2025, 1, 1), dt.date(2025, 12, 21)
     slices = landing.land_evenly(steps, str(tmp_path / "steps"), start, end).orderBy("month", "first_step_id").collect()
