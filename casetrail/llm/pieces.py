@@ -3,13 +3,14 @@
 The model file is read as it is. Text is normalised by the file's compiled
 character map, longest prefix first, and cut before runs of the space mark, as
 no piece crosses such a border. The parts are merged by the pieces' scores, each
-distinct part once.
+distinct part once and many parts at a time.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import chain
 
@@ -24,8 +25,12 @@ from casetrail.llm.columns import release_memory, with_batch_columns
 
 SPACE = "▁"
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Parts remembered by a task (about 60 MB); beyond that the memory starts anew.
-REMEMBERED_PARTS = 250_000
+#: Parts and ids remembered by a task (about 40 MB); beyond that the memory starts anew.
+REMEMBERED_PARTS, REMEMBERED_IDS = 250_000, 2_000_000
+#: Characters of the longest part that is merged together with others, and parts merged at a time.
+SHORT, TOGETHER = 40, 5_000
+#: Symbols are piece ids; a character without a piece is -1 minus its code point. This one stands for no symbol.
+NONE = -0x110001
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
 
@@ -112,7 +117,31 @@ class PieceModel:
         self.unknown, self.end = self.kinds.index(UNKNOWN), self.pieces.index("</s>")
         self.surface = [p.replace(SPACE, " ") if k == NORMAL else "" for p, k in zip(self.pieces, self.kinds)]
         self.surface[self.unknown] = " ⁇ "
-        self._known: dict[str, list[int]] = {}
+        #: Number of each remembered part; its ids are those from its start to the next one.
+        self._known: dict[str, int] = {}
+        self._ids, self._starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._characters = -1 - np.arange(0x110000)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self._characters[ord(piece)] = i
+        pairs = {}
+        for piece, i in self.ids.items():
+            for k in range(1, len(piece)):
+                left, right = self._symbol(piece[:k]), self._symbol(piece[k:])
+                if left is not None and right is not None:
+                    pairs[(left - NONE << 32) + right - NONE] = i, self.rank[piece]
+        self._pairs = np.array(sorted(pairs) or [-1], np.int64)
+        self._joined, self._ranks = (np.array(c) for c in zip(*[pairs.get(p, (0, np.inf)) for p in self._pairs.tolist()]))
+
+    def _symbol(self, text: str) -> int | None:
+        """The symbol of one character or of a piece."""
+        return int(self._characters[ord(text)]) if len(text) == 1 else self.ids.get(text)
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces that pairs of symbols make, and their ranks; infinite where they make none."""
+        wanted = (left - NONE << 32) + (right - NONE)
+        found = np.minimum(np.searchsorted(self._pairs, wanted), len(self._pairs) - 1)
+        return self._joined[found], np.where(self._pairs[found] == wanted, self._ranks[found], np.inf)
 
     def normalize(self, text: str) -> tuple[str, np.ndarray | None]:
         """The text as the pieces see it, and the source byte of each of its characters.
@@ -147,6 +176,42 @@ class PieceModel:
             source = source if source is None else [source[0], *source]
         return text, None if source is None else np.array(source, np.int64)
 
+    def _merge_all(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`_merge` gives for some short parts, and its length for each; each step merges one pair in every part."""
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        width = int(lengths.max()) + 2  # each part lies in a row, between places without a symbol
+        places = np.arange(width)
+        symbols = np.full(len(parts) * width, NONE)
+        symbols[((places > 0) & (places <= lengths[:, None])).ravel()] = self._characters[np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)]
+        before, after = np.arange(-1, len(symbols) - 1), np.arange(1, len(symbols) + 1)
+        joined, ranks = self._join(symbols, np.append(symbols[1:], NONE))
+        rows = np.arange(len(parts))
+        while len(rows):
+            waiting = ranks.reshape(-1, width)[rows]
+            best = waiting.argmin(1)
+            going = waiting[np.arange(len(rows)), best] < np.inf
+            rows, best = rows[going], best[going]
+            left = rows * width + best
+            right = after[left]
+            further, ahead = after[right], before[left]
+            symbols[left], symbols[right], ranks[right] = joined[left], NONE, np.inf
+            after[left], before[further] = further, left
+            joined[left], ranks[left] = self._join(symbols[left], symbols[further])
+            joined[ahead], ranks[ahead] = self._join(symbols[ahead], symbols[left])
+        kept = np.flatnonzero(symbols != NONE)
+        ids, sizes = symbols[kept], np.ones(len(kept), np.int64)
+        strange = ids < 0
+        if strange.any():
+            spelled = [self._spelled(chr(-1 - s)) for s in ids[strange].tolist()]
+            sizes[strange] = list(map(len, spelled))
+            ids, strange = np.repeat(ids, sizes), np.repeat(strange, sizes)
+            ids[strange] = list(chain.from_iterable(spelled))
+        return ids, np.bincount(np.repeat(kept // width, sizes), minlength=len(parts))
+
+    def _spelled(self, character: str) -> list[int]:
+        """The ids of a character without a piece."""
+        return [self.bytes[b] for b in character.encode()] if self.bytes else [self.unknown]
+
     def _merge(self, part: str) -> list[int]:
         """Merge the characters of ``part``, the best-scored pair first and the leftmost of equals."""
         symbols, rank = list(part), self.rank
@@ -169,30 +234,38 @@ class PieceModel:
         ids: list[int] = []
         for symbol in filter(None, symbols):
             found = self.ids.get(symbol)
-            if found is not None:
-                ids.append(found)
-            elif self.bytes:
-                ids += [self.bytes[b] for b in symbol.encode()]
-            else:
-                ids.append(self.unknown)
+            ids += [found] if found is not None else self._spelled(symbol)
         return ids
 
-    def encode(self, text: str) -> tuple[list[int], np.ndarray | None]:
-        """The ids of a text, with the end id, and the alignment that :meth:`normalize` gives."""
-        ids: list[int] = []
-        known = self._known
-        normal, source = self.normalize(text)
-        for part in _PARTS.findall(normal):
-            found = known.get(part)
-            if found is None:
-                if len(known) >= REMEMBERED_PARTS:
-                    known.clear()
-                found = self._merge(part)
-                if len(part) <= 64:
-                    known[part] = found
-            ids += found
-        ids.append(self.end)
-        return ids, source
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of ``parts``."""
+        new = parts - self._known.keys()
+        if len(self._known) + len(new) > REMEMBERED_PARTS or len(self._ids) > REMEMBERED_IDS:
+            self._known, self._ids, self._starts = {}, self._ids[:0], self._starts[:1]
+            new = parts
+        ordered = sorted(new, key=len)
+        short = bisect_right(ordered, SHORT, key=len)
+        made = [self._merge_all(ordered[at : min(at + TOGETHER, short)]) for at in range(0, short, TOGETHER)]
+        made += [(ids, [len(ids)]) for ids in map(self._merge, ordered[short:])]
+        if made:
+            ids, sizes = (np.concatenate(c) for c in zip(*made))
+            self._known.update(zip(ordered, range(len(self._known), len(self._known) + len(ordered))))
+            self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes))
+            self._ids = np.append(self._ids, ids.astype(np.int32))
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray | None]]:
+        """The ids of each text, with the end id, and the alignments that :meth:`normalize` gives."""
+        normal, sources = zip(*map(self.normalize, texts))
+        parts = [_PARTS.findall(text) for text in normal]
+        self._learn(set(chain.from_iterable(parts)))
+        ids = []
+        for own in parts:
+            numbers = np.fromiter(map(self._known.__getitem__, own), np.int64, len(own))
+            starts, sizes = self._starts[numbers], self._starts[numbers + 1] - self._starts[numbers]
+            ends = np.cumsum(sizes)
+            places = np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+            ids.append(np.append(self._ids[places], np.int32(self.end)))
+        return ids, list(sources)
 
     def spans(self, text: str, ids: np.ndarray, source: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The first byte of ``text`` that each of its ids stands for, and the byte after the last; none for the end id.
@@ -264,17 +337,17 @@ def encode_documents(documents: DataFrame, model_file: str, spans: bool = False,
     def encode(part: pa.RecordBatch) -> list:
         model = _model(name)
         texts = [t or "" for t in part.column("text").to_pylist()]
-        ids, sources = zip(*map(model.encode, texts))
+        ids, sources = model.encode(texts)
         lengths = np.cumsum([0, *map(len, ids)])
         offsets = pa.array(lengths, pa.int32())
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths[-1])
+        flat = np.concatenate(ids)
         made: list = [pa.ListArray.from_arrays(offsets, pa.array(flat))]
         if spans:
             found = [model.spans(t, flat[a:b], s) for t, a, b, s in zip(texts, lengths, lengths[1:], sources)]
             pairs = pa.StructArray.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], fields=list(to_arrow_type(span)))
             made.append(pa.ListArray.from_arrays(offsets, pairs))
         if decoded:
-            made.append([model.decode(i) for i in ids])
+            made.append([model.decode(i.tolist()) for i in ids])
         return made
 
     def drop_model() -> None:

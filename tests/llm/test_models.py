@@ -8,6 +8,7 @@ import numpy as np
 import sentencepiece
 
 import corpus_pipeline
+from casetrail.llm import pieces
 from casetrail.llm.jobs import quality_scores, token_ids, tokenizer_file
 from casetrail.llm.pieces import CharacterMap, PieceModel, encode_documents
 from casetrail.llm.quality import fit_additive_model, score_quality, train_quality_model
@@ -55,6 +56,22 @@ def test_encoding_equals_the_library(spark):
         assert at == len(text.encode())
 
 
+def test_parts_merged_together_equal_single_ones(monkeypatch):
+    with open(tokenizer_file(), "rb") as file:
+        model = PieceModel(file.read())
+    draw = random.Random(3)
+    # Words made up for the test, some with characters that no piece has.
+    parts = ["▁" + "".join(draw.choices("aaeinorstth.é語\U0001f600", k=draw.randrange(0, 60))) for _ in range(3000)]
+    want = {p: model._merge(p) for p in parts}
+    ids, sizes = model._merge_all(parts)
+    assert [i.tolist() for i in np.split(ids, np.cumsum(sizes)[:-1])] == [want[p] for p in parts]
+    monkeypatch.setattr(pieces, "REMEMBERED_PARTS", 500)
+    for at in range(0, 3000, 300):  # parts are remembered, forgotten and learnt again
+        texts = [" ".join(p[1:] for p in parts[at : at + n]) for n in (300, 200, 0)]
+        for text, found in zip(texts, model.encode(texts)[0]):
+            assert found.tolist() == [i for p in pieces._PARTS.findall(model.normalize(text)[0]) for i in model._merge(p)] + [model.end]
+
+
 def test_every_document_gets_its_piece_spans(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file())
