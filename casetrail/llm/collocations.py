@@ -14,7 +14,8 @@ from __future__ import annotations
 import gc
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import chain, compress, count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +54,8 @@ class PhraseTrie:
     def add(self, words: list[int], longest: int) -> None:
         """Count every window of ``longest`` words that begins with one."""
         child, rest = self.children.get, self.rest
-        for window in zip(*[words[k:] for k in range(longest)]):
-            if window[0]:
-                child(window[0], rest)[window] += 1
+        for window in compress(zip(*[words[k:] for k in range(longest)]), words):
+            child(window[0], rest)[window] += 1
         if len(rest) > BURST:
             self._burst()
 
@@ -81,40 +81,47 @@ class PhraseTrie:
         return taken
 
 
-def _place(heads: pa.Array, parts: int) -> np.ndarray:
-    """The prefix partition of each head, from its bytes in any order."""
-    _, offsets, data = heads.buffers()
-    ends = np.frombuffer(offsets, np.int32)[heads.offset : heads.offset + len(heads) + 1]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_HASHES[np.frombuffer(data, np.uint8)[ends[0] : ends[-1]]], dtype=np.uint64)))
-    return (mix(np.diff(sums[ends - ends[0]])) % np.uint64(parts)).astype(np.int32)
+def _byte_sums(words: pa.Array) -> np.ndarray:
+    """The summed hashes of each word's bytes."""
+    _, offsets, data = words.buffers()
+    ends = np.frombuffer(offsets, np.int32)[: len(words) + 1]
+    return np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_HASHES[np.frombuffer(data, np.uint8)[: ends[-1]]], dtype=np.uint64)))[ends])
 
 
 def _runs(windows: list[tuple[tuple, int]], vocabulary: pa.Array, parts: int, longest: int) -> Iterator[tuple[int, bytes]]:
-    """One sorted run for each prefix partition: windows, and the sums of their short prefixes."""
-    names = [f"w{k}" for k in range(longest)]
-    ids = np.fromiter(chain.from_iterable([w for w, _ in windows]), np.int32, len(windows) * longest).reshape(-1, longest)
-    table = pa.table([*[pa.array(np.ascontiguousarray(c)) for c in ids.T], pa.array([n for _, n in windows], pa.int64())], names=[*names, "n"])
-    dealt = []
+    """One sorted run for each prefix partition: windows, and the sums of their short prefixes.
+
+    Windows are sorted and dealt by the numbers of their words; only then they become text.
+    """
+    ids = np.fromiter(chain.from_iterable(map(itemgetter(0), windows)), np.int32, len(windows) * longest).reshape(-1, longest).T.astype(np.int64)
+    order = np.lexsort([(ids[k] << 32) + (ids[k + 1] if k + 1 < longest else 0) for k in range(0, longest, 2)][::-1])
+    ids, n = ids[:, order], np.fromiter(map(itemgetter(1), windows), np.int64, len(windows))[order]
+    dealt, new = [], np.arange(len(windows)) == 0
     for size in range(1, longest):
-        short, own = size < longest - 1, table
-        if short:
-            own = table.group_by(names[:size]).aggregate([("n", "sum")]).rename_columns([*names[:size], "n"])
-        own = own.filter(pc.not_equal(own.column(names[size - 1]), 0)).combine_chunks()
-        words = [vocabulary.take(pa.array(np.asarray(own.column(c)))) for c in names[: longest if not short else size]]
-        head = pc.binary_join_element_wise(*words[:size], b" ")
-        tail = pa.repeat(pa.scalar(b""), len(own)) if short else words[-1]
-        dealt.append(pa.table({"part": _place(head, parts) if len(head) else pa.array([], pa.int32()), "head": head, "tail": tail, "n": own.column("n")}))
-    run = pa.concat_tables(dealt).combine_chunks()
-    # Sorting one array by one key, then by part, is much faster than sorting a table by both.
-    order = np.asarray(pc.sort_indices(pa.concat_arrays(run.column("head").chunks)))
-    order = order[np.argsort(np.asarray(run.column("part"))[order], kind="stable")]
-    run = run.take(pa.array(order))
-    places = np.asarray(run.column("part"))
+        own, sums = ids, n
+        new[1:] |= ids[size - 1, 1:] != ids[size - 1, :-1]
+        if size < longest - 1:
+            starts = np.flatnonzero(new)
+            own, sums = ids[:, starts], np.add.reduceat(n, starts)
+            own[size:] = 0
+        filled = np.flatnonzero(own[size - 1])
+        dealt.append((own[:, filled], sums[filled]))
+    ids, n = np.concatenate([own for own, _ in dealt], 1), np.concatenate([sums for _, sums in dealt])
+    # The partition depends on the bytes of the head and its spaces, in any order.
+    word_sums, hashes = _byte_sums(vocabulary) + _BYTE_HASHES[ord(" ")], np.zeros(len(n), np.uint64) - _BYTE_HASHES[ord(" ")]
+    word_sums[0] = 0
+    for head in ids[:-1]:
+        hashes += word_sums[head]
+    places = (mix(hashes) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(places.astype(np.uint16) if parts < 1 << 16 else places, kind="stable")
+    ids, places = ids[:, order], places[order]
+    heads = [vocabulary.take(pa.array(c, mask=c == 0)) for c in ids[:-1]]
+    run = pa.table([pc.binary_join_element_wise(*heads, b" ", null_handling="skip"), vocabulary.take(pa.array(ids[-1])), n[order]], schema=_RUN)
     starts = np.flatnonzero(np.diff(places, prepend=-1))
     for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(run)]):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, _RUN, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_table(run.slice(start, end - start).select(_RUN.names).combine_chunks())
+            out.write_table(run.slice(start, end - start))
         yield int(places[start]), sink.getvalue().to_pybytes()
 
 
@@ -149,7 +156,7 @@ def _count(longest: int, parts: int):
                     trie = tries[lang]
                     pieces = (text.as_py() or "").encode().lower().translate(PIECES).replace(PIECE_END, apart)
                     for words, last in word_blocks(pieces, longest - 1):
-                        ids = [known[w] for w in words]
+                        ids = list(map(known.__getitem__, words))
                         trie.add(ids + end if last else ids, longest)
                         held += len(ids) - ids.count(0)
                         if held > FULL:

@@ -8,6 +8,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -141,6 +142,28 @@ def test_collocations(docs, monkeypatch, small):
     assert sorted(tuple(r) for r in mine_phrases(docs, least=4, most=7).collect()) == [w for w in want if w[1] <= 7]
 
 
+def test_runs_do_not_depend_on_the_numbers_of_words():
+    words = [b"", b"b", b"a", b"new", "é".encode(), b"york"]
+    windows = {(1, 2, 3, 4): 2, (1, 2, 3, 5): 1, (1, 2, 0, 0): 4, (2, 0, 0, 0): 3, (5, 5, 5, 0): 1}
+    want = Counter()
+    for window, n in windows.items():
+        text = [words[i] for i in window if i]
+        want.update({(b" ".join(text[:size]), text[3] if size == 3 and len(text) == 4 else b""): n for size in range(1, min(len(text), 3) + 1)})
+    seen = []
+    for order in ([0, 1, 2, 3, 4, 5], [0, 4, 5, 1, 3, 2]):
+        numbered = [(tuple(order.index(i) for i in w), n) for w, n in windows.items()]
+        runs = collocations._runs(numbered, pa.array([words[i] for i in order], pa.binary()), 7, 4)
+        rows = [(part, *row.values()) for part, run in runs for row in pa.ipc.open_stream(run).read_all().to_pylist()]
+        totals, places = Counter(), {}
+        for part, head, tail, n in rows:
+            totals[head, tail] += n
+            assert places.setdefault(head, part) == part
+        seen.append((totals, places))
+    assert seen[0] == seen[1]
+    # A phrase of three words has its places in rows with and without a fourth word.
+    assert seen[0][0] == want
+
+
 def test_collocations_of_few_rows(docs):
     assert mine_phrases(docs.limit(0)).count() == 0 and mine_phrases(docs.where("text IS NULL")).count() == 0
 
