@@ -6,7 +6,7 @@ quotes. Edge spaces and backslashes are written as they are.
 
 A download is a single file: several tasks write its parts into a staging
 folder, the parts are joined in order, and the file gets its final name only
-once complete. A file of more than one input split is read by several tasks.
+once complete. A large file is read by several tasks.
 """
 
 from __future__ import annotations

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from casetrail.sources.fs import hadoop_path
 
+#: Bytes of a file that one task reads alone at most, even where an input split may be larger.
+ONE_TASK_BYTES = 16 << 20
 _COUNTS = "at bigint, lines bigint, marks bigint, outside bigint"
 _PIECES = "record_no bigint, first_line bigint, at bigint, whole boolean, text binary"
 _PIECES_ARROW = pa.schema([("record_no", pa.int64()), ("first_line", pa.int64()), ("at", pa.int64()), ("whole", pa.bool_()), ("text", pa.binary())])
@@ -112,12 +114,12 @@ def _odd_marks(sep: str):
 def split_file(spark: SparkSession, path: str, sep: str, encoding: str) -> DataFrame | None:
     """``record_no``, from 1 for the header, and the bytes of each record of a large file.
 
-    None for a folder, a file of one input split, and one whose records can't be told
+    None for a folder, a file of up to one input split or ``ONE_TASK_BYTES``, and one whose records can't be told
     apart by LF and quotation marks alone: with other line ends, another kind of
     encoding, or quotation marks inside plain values.
     """
     file, fs = hadoop_path(spark, path)
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    limit = min(ONE_TASK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
     if not fs.exists(file) or not fs.getFileStatus(file).isFile() or fs.getFileStatus(file).getLen() <= limit:
         return None
     if len(sep) != 1 or encoding.upper() not in ("UTF-8", "ISO-8859-1", "US-ASCII") or b"\r" in bytes(_lines(spark, path).where("at = 0").head().value):

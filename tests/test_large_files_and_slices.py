@@ -79,6 +79,14 @@ def test_large_file_is_written_and_read_by_several_tasks(spark, tmp_path, odd):
         spark.conf.unset("spark.sql.files.openCostInBytes")
 
 
+def test_a_file_within_one_input_split_is_shared_by_tasks(spark, tmp_path):
+    path = tmp_path / "notes.csv"
+    path.write_text("a,b\n" + "".join(f'{n},"{"x" * 9000}\n{n}"\n' for n in range(2000)))
+    table = read_csv_lines(spark, str(path))
+    assert path.stat().st_size < 128 << 20 and table.rdd.getNumPartitions() > 1
+    assert [(r.a, r.b[9001:]) for r in table.orderBy("line_no").collect()] == [(str(n), str(n)) for n in range(2000)]
+
+
 def test_large_file_with_semicolons_and_latin_letters(spark, tmp_path):
     rows = [(f"não; {n}", "linha\n" * (n % 3) + "é") for n in range(300)]
     path = str(tmp_path / "historico.csv")
