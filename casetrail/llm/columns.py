@@ -52,6 +52,7 @@ def with_batch_columns(
                 yield pa.RecordBatch.from_arrays([a.cast(t) for a, t in zip(arrays, arrow.types)], names=arrow.names)
         if finish:
             finish()
+        release_memory()
 
     names = [f.name for f in kept]
     return frame.select(*names, *[c for c in inputs if c not in names]).mapInArrow(run, schema)

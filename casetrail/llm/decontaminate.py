@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casetrail.llm.columns import with_batch_columns
+from casetrail.llm.spans import without_spans
 from casetrail.llm.wordhash import ALNUM_SEPARATORS, Words, split_words, text_buffer
 
 #: Bytes of item text in one automaton (about 150 MB in a task); more items take further passes.
@@ -205,10 +206,8 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10
     Hit spans are cut from the text; a document with more than
     ``most_coverage`` of its words hit is dropped. Others stay unchanged.
     """
-    from casetrail.llm.spans import cut_spans
-
     kept = documents.columns
     found = find_passages(documents.withColumns({f"_kept_{c}": F.col(c) for c in ("n_words", "hits", "items") if c in kept}), benchmark, window)
     hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
-    found = cut_spans(found.where(hit <= most_coverage * F.col("n_words")), "hits")
+    found = found.where(hit <= most_coverage * F.col("n_words")).withColumn("text", without_spans("text", "hits"))
     return found.select(*[F.col(f"_kept_{c}" if f"_kept_{c}" in found.columns else c).alias(c) for c in kept])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from casetrail.llm.columns import release_memory, with_batch_columns
+from casetrail.llm.columns import with_batch_columns
 
 SPACE = "▁"
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -350,8 +350,4 @@ def encode_documents(documents: DataFrame, model_file: str, spans: bool = False,
             made.append([model.decode(i.tolist()) for i in ids])
         return made
 
-    def drop_model() -> None:
-        _models.clear()
-        release_memory()
-
-    return with_batch_columns(documents, ["text"], T.StructType(fields), encode, drop_model if forget else None)
+    return with_batch_columns(documents, ["text"], T.StructType(fields), encode, _models.clear if forget else None)

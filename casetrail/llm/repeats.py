@@ -17,10 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from casetrail.llm.buckets import HASH_MASK, PACKED, bucket_count, home_of, pack, packed_batch, unpack
-from casetrail.llm.columns import release_memory, text_slices, with_batch_columns
+from casetrail.llm.columns import release_memory, text_slices
 from casetrail.llm.spans import cut_spans
 from casetrail.llm.suffixes import common_prefixes, suffix_array
 from casetrail.llm.wordhash import BLOCK, mix, text_buffer
@@ -42,6 +41,7 @@ _MARKS = "doc_id bigint, covered array<bigint>, different array<bigint>, crowd a
 _SEGMENTS = "bucket int, docs binary, starts binary, sizes binary, anchors binary, data binary"
 _SEGMENTS_ARROW = pa.schema([("bucket", pa.int32()), *[(c, pa.binary()) for c in ("docs", "starts", "sizes", "anchors", "data")]])
 _SPANS = "doc_id bigint, start bigint, end bigint"
+_REPEATS = "array<struct<start: bigint, end: bigint>>"
 _SPANS_ARROW = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "end")])
 
 
@@ -289,6 +289,16 @@ def _compare(length: int):
     return run
 
 
+def _join_spans(table: pa.Table) -> pa.Table:
+    """One row per document with its spans, maximal and in order."""
+    docs, starts, ends = (np.asarray(table.column(c), np.int64) for c in ("doc_id", "start", "end"))
+    ids, owner = np.unique(docs, return_inverse=True)
+    starts, ends, owner = _joined(starts, ends, owner)
+    spans = pa.StructArray.from_arrays([pa.array(starts), pa.array(ends)], names=["start", "end"])
+    first = pa.array(np.searchsorted(owner, np.arange(len(ids) + 1)), pa.int32())
+    return pa.table({"doc_id": pa.array(ids), "repeats": pa.ListArray.from_arrays(first, spans)})
+
+
 def find_repeats(documents: DataFrame, length: int = 50, crowded: int = CROWDED) -> DataFrame:
     """``documents`` with ``repeats``: the byte spans to remove from ``text``.
 
@@ -308,19 +318,11 @@ def find_repeats(documents: DataFrame, length: int = 50, crowded: int = CROWDED)
     spans = (documents.select("doc_id", "text").join(marks.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "covered", "different", "crowd")
              .mapInArrow(_cut_segments(length, buckets), _SEGMENTS)
              .groupBy("bucket").applyInArrow(_compare(length), _SPANS)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_found")))
-    span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
-
-    def join_spans(part: pa.RecordBatch) -> list:
-        made = []
-        for found in part.column("_found").to_pylist():
-            bounds = np.array([(s["start"], s["end"]) for s in found or ()], np.int64).reshape(-1, 2)
-            starts, ends, _ = _joined(bounds[:, 0], bounds[:, 1], np.zeros(len(bounds), np.int64))
-            made.append([{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist())])
-        return [made]
-
+             .withColumn("home", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+             .groupBy("home").applyInArrow(_join_spans, f"doc_id bigint, repeats {_REPEATS}"))
+    # The spans are ready before they meet the texts, so a task that goes on to cut these needs one Python worker, not two.
     found = documents.drop("repeats").join(spans.hint("shuffle_hash"), "doc_id", "left")
-    return with_batch_columns(found, ["text", "_found"], T.StructType([T.StructField("repeats", T.ArrayType(span))]), join_spans).drop("_found")
+    return found.withColumn("repeats", F.coalesce("repeats", F.array().cast(_REPEATS)))
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:

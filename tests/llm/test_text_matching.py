@@ -18,6 +18,7 @@ from casetrail.llm.decontaminate import find_passages, remove_passages
 from casetrail.llm.jaccard import keep_one_per_class, similarity_classes
 from casetrail.llm.repeats import find_repeats, remove_repeats, repeated_strings
 from casetrail.llm.search import _index, _Shard, _shards, search
+from casetrail.llm.spans import without_spans
 from casetrail.llm.suffixes import suffix_array
 
 DOCS = "doc_id bigint, text string, hits string"
@@ -163,6 +164,21 @@ def test_short_items_inside_a_passage_join_its_span(spark):
     assert remove_passages(docs, benchmark).head().text == "Before it  and then come many more words of its own after it"
 
 
+def test_cutting_text_takes_one_python_worker_a_task(spark, docs, capsys):
+    benchmark = spark.createDataFrame([(1, "some words")], "item_id int, text string")
+    remove_passages(docs, benchmark).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    remove_repeats(docs).explain()
+    last_stage = capsys.readouterr().out.split("Exchange")[0]
+    assert last_stage.count("MapInArrow") == 1
+
+
+def test_spans_are_cut_between_characters(spark):
+    rows = [("zwölf große Äpfel", [(0, 6), (14, 20)]), ("ganz weg", [(0, 8)]), ("bleibt ß", []), (None, []), ("", [])]
+    texts = spark.createDataFrame(rows, "text string, spans array<struct<start: bigint, end: bigint>>")
+    assert [r[0] for r in texts.select(without_spans("text", "spans")).collect()] == [" große ", "", "bleibt ß", None, ""]
+
+
 def test_search_equals_scoring_everything(spark, docs):
     texts = {i: Counter((t or "").lower().split()) for i, t in _texts().items()}
     mean = sum(c.total() for c in texts.values()) / len(texts)
